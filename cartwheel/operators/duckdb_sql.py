@@ -260,3 +260,124 @@ x AS (
 SELECT order_id, order_item_id, seller_id, price, est
 FROM x
 """
+
+
+def _quintile(k: str) -> str:
+    return (
+        f"CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, least(5, "
+        f"floor((5 * ({k} - 1) + n - 2) / (n - 1.0)))) END AS INTEGER)"
+    )
+
+
+def rfm_metrics_sql(snapshot: str = "2024-06-30 00:00:00") -> str:
+    return f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+m AS (
+  SELECT customer_unique_id, max(order_purchase_timestamp) AS last_order,
+         count(DISTINCT order_id) AS frequency,
+         CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS monetary
+  FROM fact WHERE is_delivered = 1 GROUP BY customer_unique_id),
+r AS (
+  SELECT *, CAST(floor((epoch_us(TIMESTAMP '{snapshot}') - epoch_us(last_order)) / 86400000000.0)
+                 AS INTEGER) AS recency_days
+  FROM m)
+SELECT *, CASE WHEN recency_days + 1 <> 0
+               THEN CAST(monetary AS DOUBLE) * frequency / (recency_days + 1) END AS clv_proxy
+FROM r
+"""
+
+
+def rfm_scores_sql(snapshot: str = "2024-06-30 00:00:00") -> str:
+    return f"""
+WITH m AS ({rfm_metrics_sql(snapshot)}),
+k AS (
+  SELECT *, count(*) OVER () AS n,
+         rank() OVER (ORDER BY recency_days) AS kr,
+         row_number() OVER (ORDER BY frequency, customer_unique_id) AS kf,
+         row_number() OVER (ORDER BY monetary, customer_unique_id) AS km
+  FROM m),
+s AS (
+  SELECT customer_unique_id, last_order, frequency, monetary, recency_days, clv_proxy,
+         CAST(6 - {_quintile('kr')} AS INTEGER) AS r_score,
+         {_quintile('kf')} AS f_score,
+         {_quintile('km')} AS m_score
+  FROM k)
+SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score FROM s
+"""
+
+
+def rfm_segments_sql(snapshot: str = "2024-06-30 00:00:00") -> str:
+    return f"""
+SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Champions'
+               WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+               WHEN r_score >= 3 AND f_score <= 2 THEN 'Potential Loyalists'
+               WHEN r_score <= 2 AND f_score >= 3 THEN 'At-Risk'
+               WHEN r_score = 1 AND f_score = 1 THEN 'Lost'
+               ELSE 'Others' END AS segment
+FROM ({rfm_scores_sql(snapshot)})
+"""
+
+
+RFM_METRICS_SQL = rfm_metrics_sql()
+RFM_SCORES_SQL = rfm_scores_sql()
+RFM_SEGMENTS_SQL = rfm_segments_sql()
+
+CUSTOMER_MONETARY_RANK_SQL = f"""
+SELECT customer_unique_id, monetary,
+       row_number() OVER (ORDER BY monetary DESC, customer_unique_id) AS spend_rank
+FROM ({RFM_METRICS_SQL})
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+SELECT segment, count(*) AS customers FROM ({RFM_SEGMENTS_SQL}) GROUP BY segment
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+SELECT (SELECT CAST(sum(gmv) AS DECIMAL(38,2)) FROM ({MONTHLY_REVENUE_SQL})) AS total_gmv,
+       (SELECT CAST(sum(order_count) AS BIGINT) FROM ({MONTHLY_REVENUE_SQL})) AS total_orders,
+       count(*) AS unique_customers,
+       coalesce(100.0 * count(*) FILTER (WHERE frequency > 1) / nullif(count(*), 0), 0) AS repeat_rate
+FROM ({RFM_METRICS_SQL})
+"""
+
+GROWTH_DIRECTION_SQL = f"""
+SELECT order_month, mom_growth,
+       CASE WHEN mom_growth >= 0 THEN 'positive' ELSE 'negative' END AS direction
+FROM ({MONTHLY_REVENUE_SQL}) WHERE mom_growth IS NOT NULL
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT CAST(strptime(order_month, '%Y-%m') AS DATE) AS ds, CAST(gmv AS DOUBLE) AS y
+FROM ({MONTHLY_REVENUE_SQL})
+"""
+
+HOLIDAY_FEATURES_SQL = f"""
+SELECT s.ds, s.y, CAST(count(DISTINCT h.holiday_name) AS INTEGER) AS holiday_count
+FROM ({MONTHLY_SERIES_SQL}) s
+LEFT JOIN holiday_calendar h ON h.holiday_date = s.ds
+GROUP BY s.ds, s.y
+"""
+
+CHURN_LABEL_SQL = f"""
+SELECT customer_unique_id, recency_days,
+       CASE WHEN recency_days > 180 THEN 1 ELSE 0 END AS churned
+FROM ({RFM_METRICS_SQL})
+"""
+
+CHURN_FEATURES_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+a AS (
+  SELECT customer_unique_id,
+         avg(CAST(payment_value AS DOUBLE)) AS aov,
+         avg(freight_ratio) AS fr,
+         avg(avg_review_score) AS avg_review,
+         count(DISTINCT order_id) AS n_orders
+  FROM fact WHERE is_delivered = 1 GROUP BY customer_unique_id)
+SELECT s.*, coalesce(a.aov, CAST(s.monetary AS DOUBLE)) AS avg_order_value,
+       coalesce(a.fr, 0.1) AS freight_ratio, a.avg_review, a.n_orders
+FROM ({RFM_SEGMENTS_SQL}) s LEFT JOIN a ON a.customer_unique_id = s.customer_unique_id
+"""
+
+APPROX_EXACT_MONTHLY_SQL = f"""
+SELECT order_month, unique_customers, order_count FROM ({MONTHLY_REVENUE_SQL})
+"""
