@@ -381,3 +381,32 @@ FROM ({RFM_SEGMENTS_SQL}) s LEFT JOIN a ON a.customer_unique_id = s.customer_uni
 APPROX_EXACT_MONTHLY_SQL = f"""
 SELECT order_month, unique_customers, order_count FROM ({MONTHLY_REVENUE_SQL})
 """
+
+PROFITABILITY_KPIS_SQL = f"""
+WITH c AS ({CATEGORY_ANALYSIS_SQL}),
+b AS (SELECT product_category_name FROM c WHERE margin_pct IS NOT NULL
+      ORDER BY margin_pct DESC, total_revenue DESC, product_category_name LIMIT 1)
+SELECT max(margin_pct) AS best_margin, (SELECT * FROM b) AS best_category,
+       avg(margin_pct) AS avg_margin, min(margin_pct) AS worst_margin,
+       (SELECT count(*) FROM ({SELLER_SCORECARD_SQL}) WHERE tier = 'High') AS high_tier_sellers
+FROM c
+"""
+
+TOP_SELLERS_SQL = f"""
+SELECT seller_id, substr(seller_id, 1, 8) || '...' AS seller, seller_state,
+       CASE WHEN gmv IS NULL THEN NULL
+            ELSE 'R$' || CASE WHEN round_even(CAST(gmv AS DOUBLE), 0) < 0 THEN '-' ELSE '' END
+                 || format('{{:,}}', CAST(abs(round_even(CAST(gmv AS DOUBLE), 0)) AS BIGINT)) END AS gmv,
+       orders,
+       CAST(CAST(round_even(margin_pct_est, 0) AS BIGINT) AS VARCHAR) || '%' AS margin,
+       tier
+FROM (SELECT * FROM ({SELLER_SCORECARD_SQL}) ORDER BY gmv DESC, seller_id LIMIT 20)
+"""
+
+COHORT_MATRIX_KPIS_SQL = f"""
+WITH r AS ({COHORT_RETENTION_SQL}),
+latest AS (SELECT DISTINCT cohort_month FROM r ORDER BY cohort_month DESC LIMIT 12)
+SELECT (SELECT avg(retention_rate) FROM r WHERE period = 0 AND cohort_month IN (SELECT * FROM latest)) AS m0_avg,
+       (SELECT avg(retention_rate) FROM r WHERE period = 1 AND cohort_month IN (SELECT * FROM latest)) AS m1_avg,
+       (SELECT avg(retention_rate) FROM r WHERE period = 3 AND cohort_month IN (SELECT * FROM latest)) AS m3_avg
+"""
