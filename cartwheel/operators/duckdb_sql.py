@@ -410,3 +410,42 @@ SELECT (SELECT avg(retention_rate) FROM r WHERE period = 0 AND cohort_month IN (
        (SELECT avg(retention_rate) FROM r WHERE period = 1 AND cohort_month IN (SELECT * FROM latest)) AS m1_avg,
        (SELECT avg(retention_rate) FROM r WHERE period = 3 AND cohort_month IN (SELECT * FROM latest)) AS m3_avg
 """
+
+RAW_DATA_QUALITY_CHECKS_SQL = """
+SELECT 'orders_unknown_customer' AS check_name, count(*) AS bad_rows FROM shop_orders o
+  WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL SELECT 'orders_without_items', count(*) FROM shop_orders o
+  WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)
+UNION ALL SELECT 'items_unknown_order', count(*) FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
+UNION ALL SELECT 'items_unknown_product', count(*) FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = i.product_id)
+UNION ALL SELECT 'items_unknown_seller', count(*) FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_sellers s WHERE s.seller_id = i.seller_id)
+UNION ALL SELECT 'payments_unknown_order', count(*) FROM order_payments p
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = p.order_id)
+UNION ALL SELECT 'reviews_unknown_order', count(*) FROM order_reviews r
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id)
+UNION ALL SELECT 'repeated_item_rows', (SELECT count(*) FROM order_items)
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items))
+UNION ALL SELECT 'repeated_payment_rows', (SELECT count(*) FROM order_payments)
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_payments))
+UNION ALL SELECT 'repeated_review_rows', (SELECT count(*) FROM order_reviews)
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_reviews))
+UNION ALL SELECT 'delivered_without_date', count(*) FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL
+UNION ALL SELECT 'delivered_before_purchase', count(*) FROM shop_orders
+  WHERE order_delivered_customer_date < order_purchase_timestamp
+UNION ALL SELECT 'review_answer_before_creation', count(*) FROM order_reviews
+  WHERE review_answer_timestamp < review_creation_date
+"""
+
+LOAD_RAW_TABLES_SQL = """
+SELECT 'shop_orders' AS table_name, count(*) AS row_count FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments
+UNION ALL SELECT 'order_reviews', count(*) FROM order_reviews
+UNION ALL SELECT 'shop_customers', count(*) FROM shop_customers
+UNION ALL SELECT 'shop_sellers', count(*) FROM shop_sellers
+UNION ALL SELECT 'shop_products', count(*) FROM shop_products
+"""

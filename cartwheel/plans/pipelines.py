@@ -1,0 +1,218 @@
+"""Batch refresh pipelines: load, publish marts, model runs and result files.
+
+Layout under the output root (by default ``<spark.checkpoint.dir>/cartwheel``):
+
+* ``marts/<table>``: the seven published Parquet tables;
+* ``results/<name>``: header-CSV result files (and Parquet copies where the
+  result feeds later jobs);
+* ``models/churn_model``: the fitted churn pipeline.
+
+Later steps read only what earlier steps stored, so each step can be rerun
+on its own from the stored tables.  A rerun overwrites every output.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartwheel.operators import churn, cohorts, fact, forecast, profitability, revenue, rfm
+from cartwheel.session import cut_lineage, storage_root
+from cartwheel.sources.readers import Tables, read_table
+from cartwheel.sources.schemas import RAW_TABLES
+from cartwheel.sources.sinks import write_csv, write_table
+
+MART_TABLES = (
+    "fact_orders",
+    "rfm_segments",
+    "fct_monthly_revenue",
+    "fct_category_profitability",
+    "dim_customers",
+    "dim_sellers",
+    "dim_products",
+)
+
+
+def _root(spark: SparkSession, out_dir: str | None) -> str:
+    return storage_root(spark, out_dir)
+
+
+def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    # One row per written table or file: the list is as long as the job's outputs.
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def load_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Row count of each raw input read with its declared schema (one lazy job)."""
+    parts = [
+        read_table(spark, source_dir, name, fmt).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in RAW_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_marts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, snapshot: str = rfm.DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Write the fact, three marts and three dimension copies; report row counts.
+
+    The marts are planned on the stored fact, so the fact's joins run once.
+    """
+    t = Tables(spark, source_dir)
+    marts_dir = posixpath.join(_root(spark, out_dir), "marts")
+    path = {name: posixpath.join(marts_dir, name) for name in MART_TABLES}
+    counts = []
+    built = fact.build_fact_orders(t.orders, t.items, t.payments, t.reviews, t.customers)
+    counts.append(("fact_orders", write_table(built, path["fact_orders"])))
+    stored = spark.read.parquet(path["fact_orders"])
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(stored, snapshot)))
+    counts.append(("rfm_segments", write_table(segments, path["rfm_segments"])))
+    counts.append(("fct_monthly_revenue", write_table(revenue.monthly_revenue(stored), path["fct_monthly_revenue"])))
+    cat = profitability.category_profitability(t.items, t.products)
+    counts.append(("fct_category_profitability", write_table(cat, path["fct_category_profitability"])))
+    for target, source in (
+        ("dim_customers", t.customers),
+        ("dim_sellers", t.sellers),
+        ("dim_products", t.products),
+    ):
+        counts.append((target, write_table(source, path[target])))
+    return _counts(spark, counts)
+
+
+def stored_mart(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
+    return spark.read.parquet(posixpath.join(_root(spark, out_dir), "marts", name))
+
+
+def write_profitability_reports(
+    spark: SparkSession,
+    fact_rows: DataFrame,
+    category_mart: DataFrame,
+    sellers: DataFrame,
+    out_dir: str | None = None,
+) -> DataFrame:
+    results = posixpath.join(_root(spark, out_dir), "results")
+    outputs = {
+        "profitability_category": profitability.category_analysis(category_mart),
+        "profitability_sellers": profitability.seller_scorecard(fact_rows, sellers),
+        "profitability_states": profitability.state_freight(fact_rows),
+        "cohort_retention": cohorts.cohort_matrix(cohorts.cohort_retention(fact_rows)),
+    }
+    counts = [(name, write_csv(df, posixpath.join(results, name))) for name, df in outputs.items()]
+    return _counts(spark, counts)
+
+
+def profitability_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four profitability result files from the raw inputs."""
+    t = Tables(spark, source_dir)
+    fact_rows = fact.build_fact_orders(t.orders, t.items, t.payments, t.reviews, t.customers)
+    fact_rows = cut_lineage(fact_rows)
+    cat = profitability.category_profitability(t.items, t.products)
+    return write_profitability_reports(spark, fact_rows, cat, t.sellers, out_dir)
+
+
+def write_forecast(spark: SparkSession, monthly: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Forecast the monthly GMV mart six months ahead and write the result file."""
+    results = posixpath.join(_root(spark, out_dir), "results")
+    fc = forecast.linear_seasonal_forecast(forecast.monthly_series(monthly))
+    fc = fc.select("ds", "yhat", "yhat_lower", "yhat_upper", "actual", "model", "mape", "is_forecast")
+    write_table(fc, posixpath.join(results, "forecast_table"))
+    stored = spark.read.parquet(posixpath.join(results, "forecast_table"))
+    write_csv(stored, posixpath.join(results, "forecast"))
+    return stored
+
+
+def revenue_forecast_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, source_dir)
+    built = fact.build_fact_orders(t.orders, t.items, t.payments, t.reviews, t.customers)
+    return write_forecast(spark, revenue.monthly_revenue(built), out_dir)
+
+
+def write_churn_run(
+    spark: SparkSession,
+    segments: DataFrame,
+    fact_rows: DataFrame,
+    out_dir: str | None = None,
+    model=None,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
+    """Train (unless given a model), score everyone, write predictions and reports."""
+    root = _root(spark, out_dir)
+    results = posixpath.join(root, "results")
+    if labelled is None:
+        feats = cut_lineage(churn.churn_features(segments, fact_rows))
+        labelled = churn.stratified_split(
+            feats.withColumn("churned", (F.col("recency_days") > 180).cast("int"))
+        )
+    if model is None:
+        model = churn.train_churn_model(labelled.where("is_test = 0"))
+    scored = churn.churn_risk_band(churn.score(model, labelled))
+    write_table(scored.drop("is_test"), posixpath.join(results, "churn_predictions"))
+    stored = spark.read.parquet(posixpath.join(results, "churn_predictions"))
+    write_csv(churn.feature_importance(spark, model), posixpath.join(results, "feature_importance"))
+    test = scored.where("is_test = 1")
+    auc = churn.roc_auc(test)
+    write_csv(
+        spark.createDataFrame([(float(auc),)], "auc double"), posixpath.join(results, "churn_auc")
+    )
+    write_csv(churn.classification_report(test), posixpath.join(results, "classification_report"))
+    model.write().overwrite().save(posixpath.join(root, "models", "churn_model"))
+    return stored
+
+
+def churn_scoring_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the raw inputs' RFM features, score every person, write outputs."""
+    from cartwheel.plans import churn as churn_jobs
+
+    labelled = churn_jobs.labelled_from(spark, source_dir)
+    model = churn_jobs.model_for(spark, source_dir)
+    return write_churn_run(spark, None, None, out_dir, model=model, labelled=labelled)
+
+
+STEPS = ("publish_marts", "revenue_forecast_run", "churn_scoring_run", "profitability_reports")
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the marts, then forecast, churn and profitability from stored tables.
+
+    Stops at the first failing step; later steps get no row.
+    """
+
+    def marts_step():
+        publish_marts(spark, source_dir, out_dir)
+
+    def forecast_step():
+        write_forecast(spark, stored_mart(spark, "fct_monthly_revenue", out_dir), out_dir)
+
+    def churn_step():
+        write_churn_run(
+            spark,
+            stored_mart(spark, "rfm_segments", out_dir),
+            stored_mart(spark, "fact_orders", out_dir),
+            out_dir,
+        )
+
+    def profitability_step():
+        stored_fact = stored_mart(spark, "fact_orders", out_dir).where(F.col("is_delivered") == 1)
+        write_profitability_reports(
+            spark,
+            stored_fact,
+            stored_mart(spark, "fct_category_profitability", out_dir),
+            stored_mart(spark, "dim_sellers", out_dir),
+            out_dir,
+        )
+
+    rows = []
+    for position, (name, step) in enumerate(
+        zip(STEPS, (marts_step, forecast_step, churn_step, profitability_step)), start=1
+    ):
+        try:
+            step()
+        except Exception:  # the failing step is reported, later steps are skipped
+            rows.append((name, position, "failed"))
+            break
+        rows.append((name, position, "ok"))
+    return spark.createDataFrame(rows, "step string, position int, status string")
