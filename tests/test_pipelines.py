@@ -1,0 +1,112 @@
+"""Batch pipelines write what the jobs compute, and monitoring jobs stay in bounds."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from cartwheel.operators import duckdb_sql as sql
+from cartwheel.plans import marts, monitoring, pipelines
+from cartwheel.sources.readers import MissingColumnError, read_table
+
+from conftest import compare_with_sql, data_dir
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_load_raw_and_quality_checks(spark, duck, scratch, dataset):
+    src = data_dir(dataset)
+    compare_with_sql(pipelines.load_raw_tables(spark, src), duck(dataset), sql.LOAD_RAW_TABLES_SQL)
+    out = tempfile.mkdtemp(dir=scratch)
+    got = monitoring.raw_data_quality_checks(spark, src, out)
+    compare_with_sql(got, duck(dataset), sql.RAW_DATA_QUALITY_CHECKS_SQL)
+    stored = spark.read.parquet(os.path.join(out, "quarantine", "repeated_item_rows")).count()
+    expect = {r.check_name: r.bad_rows for r in got.collect()}["repeated_item_rows"]
+    assert stored == expect
+
+
+def test_csv_input_round_trip(spark, scratch):
+    """Header CSV with quoted multi-line text reads back to the same rows."""
+    src = data_dir("odd")
+    folder = tempfile.mkdtemp(dir=scratch)
+    reviews = read_table(spark, src, "order_reviews")
+    (
+        reviews.coalesce(1).write.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(os.path.join(folder, "order_reviews.csv"))
+    )
+    back = read_table(spark, folder, "order_reviews", fmt="csv")
+    assert back.schema == reviews.schema
+    cols = ["review_id", "order_id", "review_comment_message"]
+
+    def norm(df):
+        return sorted(tuple("" if v is None else v for v in r) for r in df.select(*cols).collect())
+
+    assert norm(back) == norm(reviews)
+
+
+def test_missing_required_column_is_named(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    read_table(spark, data_dir("sf0.001"), "shop_sellers").drop("seller_state").write.parquet(
+        os.path.join(folder, "shop_sellers.parquet")
+    )
+    with pytest.raises(MissingColumnError, match="shop_sellers.*seller_state"):
+        read_table(spark, folder, "shop_sellers")
+
+
+def test_publish_marts_writes_job_outputs(spark, scratch):
+    src = data_dir("sf0.001")
+    out = tempfile.mkdtemp(dir=scratch)
+    counts = {r.table_name: r.row_count for r in pipelines.publish_marts(spark, src, out).collect()}
+    assert set(counts) == set(pipelines.MART_TABLES)
+    fact = spark.read.parquet(os.path.join(out, "marts", "fact_orders"))
+    assert fact.count() == counts["fact_orders"] == marts.fact_orders(spark, src).count()
+    monthly = spark.read.parquet(os.path.join(out, "marts", "fct_monthly_revenue"))
+    assert sorted(monthly.collect()) == sorted(marts.monthly_revenue(spark, src).collect())
+    # A rerun replaces the tables with the same contents.
+    again = {r.table_name: r.row_count for r in pipelines.publish_marts(spark, src, out).collect()}
+    assert again == counts
+
+
+def test_profitability_reports_write_csv(spark, scratch):
+    src = data_dir("sf0.001")
+    out = tempfile.mkdtemp(dir=scratch)
+    counts = {r.table_name: r.row_count for r in pipelines.profitability_reports(spark, src, out).collect()}
+    assert counts["profitability_sellers"] == marts.seller_scorecard(spark, src).count()
+    states = spark.read.option("header", True).csv(os.path.join(out, "results", "profitability_states"))
+    assert states.count() == counts["profitability_states"]
+    assert "freight_pct" in states.columns
+
+
+def test_revenue_forecast_run_matches_job(spark, scratch):
+    src = data_dir("sf0.001")
+    out = tempfile.mkdtemp(dir=scratch)
+    stored = pipelines.revenue_forecast_run(spark, src, out)
+    assert stored.where("is_forecast = 1").count() == 6
+    assert stored.count() == marts.monthly_revenue(spark, src).count() + 6
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01"])
+def test_approximate_counts_within_bounds(spark, duck, dataset):
+    src = data_dir(dataset)
+    got = {r.order_month: r for r in monitoring.approx_monthly_unique_customers(spark, src).collect()}
+    exact = duck(dataset).sql(sql.APPROX_EXACT_MONTHLY_SQL).fetchall()
+    assert len(got) == len(exact)
+    for month, customers, orders in exact:
+        g = got[month]
+        for est, true in ((g.approx_customers, customers), (g.approx_orders, orders)):
+            assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+
+
+def test_approx_rfm_scores_close_to_exact(spark):
+    src = data_dir("sf0.01")
+    exact = {r.customer_unique_id: r for r in marts.rfm_scores(spark, src).collect()}
+    approx = {r.customer_unique_id: r for r in monitoring.approx_rfm_scores(spark, src).collect()}
+    assert exact.keys() == approx.keys()
+    for col in ("r_score", "f_score", "m_score"):
+        same = sum(exact[p][col] == approx[p][col] for p in exact)
+        assert same >= 0.95 * len(exact)
+        assert all(abs(exact[p][col] - approx[p][col]) <= 1 for p in exact)
