@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.fact import delivered
 from cartwheel.operators.forecast import attach_scalars
 from cartwheel.operators.profitability import categorised_items
+from cartwheel.session import cut_lineage
 
 PERSON = "customer_unique_id"
 EXACT_BELOW = 200
@@ -99,7 +100,12 @@ def _edge_positions(n: int, buckets: int = 5) -> list[int]:
 
 
 def approx_rfm_scores(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """RFM scores from approximate quantile edges (one aggregation, no sort)."""
+    """RFM scores from approximate quantile edges (one aggregation, no sort).
+
+    The metrics are materialised once, as they feed a count, the sketch
+    aggregation and the scoring projection.
+    """
+    metrics = cut_lineage(metrics)
     n = metrics.count()
     keyed = metrics.withColumns(
         {

@@ -16,6 +16,7 @@ may pass their own feature list and label.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,7 @@ PERSON = "customer_unique_id"
 FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value", "freight_ratio", "clv_proxy")
 RISK_EDGES = (0.0, 0.4, 0.7, 1.0)
 RISK_LABELS = ("Low", "Medium", "High")
+ROWS_PER_TRAINING_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -135,6 +137,9 @@ def train_churn_model(
     )
     rows = _vector_input(train, features).withColumn("_label", F.col(label).cast("double"))
     rows = cut_lineage(rows.select("_label", *[f"_x_{c}" for c in features]))
+    # Boosting runs several small jobs per tree; about a million rows per task
+    # keeps per-task overhead low without starving large inputs of parallelism.
+    rows = rows.coalesce(max(1, math.ceil(rows.count() / ROWS_PER_TRAINING_TASK)))
     return Pipeline(stages=[assembler, gbt]).fit(rows)
 
 

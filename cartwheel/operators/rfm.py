@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import elapsed_days, rfm_segment
 from cartwheel.operators.fact import delivered
 from cartwheel.operators.ranking import quintile, tie_rank, unique_rank
+from cartwheel.session import cut_lineage
 
 DEC = "decimal(38,2)"
 PERSON = "customer_unique_id"
@@ -49,7 +50,11 @@ def rfm_metrics(fact: DataFrame, snapshot: str | dt.datetime = DEFAULT_SNAPSHOT)
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:
-    """Add r/f/m quintile scores (1-5) and their sum to ``rfm_metrics`` rows."""
+    """Add r/f/m quintile scores (1-5) and their sum to ``rfm_metrics`` rows.
+
+    The metrics are materialised once (they feed a count and three ranks).
+    """
+    metrics = cut_lineage(metrics)
     n = metrics.count()
     n_col = F.lit(n)
     with_r = tie_rank(metrics, "recency_days", "_r_rank").withColumn(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,31 @@ def test_full_churn_job_meets_auc(spark):
     assert means[1] > means[0]
     saved = jobs.churn_model_save_reload(spark, src).collect()
     assert all(r.churn_probability == pytest.approx(r.churn_probability_reloaded, rel=1e-12) for r in saved)
+
+
+def test_score_consumers_with_fixed_scores(spark):
+    """Reports that only read scores are exact given a deterministic score column."""
+    from cartwheel.operators import reports
+
+    rows = [
+        ("a", "Champions", 2, Decimal("100.00"), 0, 0.10),
+        ("b", "Champions", 1, Decimal("50.00"), 1, 0.80),
+        ("c", "Lost", 1, Decimal("1234.50"), 1, 0.75),
+        ("d", "Loyal", 3, Decimal("10.00"), 0, 0.0),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "customer_unique_id string, segment string, frequency bigint, monetary decimal(38,2), "
+        "churned int, churn_probability double",
+    )
+    banded = churn.churn_risk_band(df)
+    assert [r.churn_risk for r in banded.orderBy("customer_unique_id").collect()] == ["Low", "High", "High", None]
+    kpi = reports.churn_kpis(banded).collect()[0]
+    assert (kpi.churn_rate, kpi.high_risk, kpi.champions, kpi.repeat_buyers) == (50.0, 2, 2, 2)
+    prof = {r.segment: r for r in reports.segment_profile(banded).collect()}
+    assert prof["Champions"].avg_monetary == "R$75" and prof["Champions"].avg_churn_prob == "45%"
+    assert prof["Lost"].avg_monetary == "R$1,234" and prof["Loyal"].avg_frequency == 3.0
+    summary = {r.segment: r for r in churn.segment_summary(banded).collect()}
+    assert summary["Champions"].avg_monetary == 75.0 and summary["Champions"].avg_churn_prob == 0.45
+    dist = {r.churn_risk: r.customers for r in reports.value_counts(banded, "churn_risk").collect()}
+    assert dist == {"Low": 1, "High": 2}

@@ -113,3 +113,25 @@ def test_keyed_jobs_run(spark):
     ):
         df = job(spark, src)
         assert df.count() > 0
+
+
+def test_forecast_reports_follow_the_table(spark):
+    from cartwheel.operators import reports
+
+    src = data_dir("sf0.001")
+    table = forecasting.forecast_table(spark, src)
+    rows = table.orderBy("ds").collect()
+    kpi = reports.forecast_kpis(table).collect()[0]
+    hist = [r for r in rows if r.is_forecast == 0 and r.actual is not None]
+    assert kpi.latest_actual == hist[-1].actual
+    assert kpi.forecast_total == pytest.approx(sum(r.yhat for r in rows if r.is_forecast == 1))
+    assert kpi.model == "LinearTrend" and kpi.mape == rows[0].mape
+    backtest = forecasting.forecast_backtest(spark, src).collect()
+    assert {r.mape for r in backtest} == {kpi.mape}
+    detail = reports.forecast_detail(table).orderBy("ds").collect()
+    fut = [r for r in rows if r.is_forecast == 1]
+    assert len(detail) == 6
+    for d, f in zip(detail, fut):
+        assert d.Month == f.ds.strftime("%b %Y")
+        whole = round(f.yhat)
+        assert d.forecast_gmv == ("R$-" if whole < 0 else "R$") + f"{abs(whole):,}"

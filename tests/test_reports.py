@@ -75,3 +75,19 @@ def test_segment_rules(spark):
     assert others == [(1, 2), (2, 1), (2, 2)]
     assert got[(4, 4)] == "Champions" and got[(3, 3)] == "Loyal" and got[(1, 1)] == "Lost"
     assert got[(5, 2)] == "Potential Loyalists" and got[(2, 5)] == "At-Risk"
+
+
+def test_elapsed_days_ignores_session_time_zone(spark):
+    """Day counts use wall-clock times, so a DST change in the session zone changes nothing."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2024-03-09 23:30:00' AS a, timestamp_ntz'2024-03-11 23:00:00' AS b "
+            "UNION ALL SELECT timestamp_ntz'2018-01-10 23:00:00', timestamp_ntz'2018-01-12 01:00:00' "
+            "UNION ALL SELECT timestamp_ntz'2018-01-12 01:00:00', timestamp_ntz'2018-01-11 15:00:00'"
+        )
+        got = [r.d for r in df.select(X.elapsed_days("a", "b").alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1, 1, -1]
