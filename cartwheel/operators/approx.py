@@ -44,19 +44,25 @@ def approx_distinct_by(
         *[F.approx_count_distinct(c, rsd).alias(f"_est_{name}") for name, c in targets.items()],
         *[expr.alias(name) for name, expr in extra.items()],
     )
+    # One row per group; materialised so the rows are sketched only once.
+    sketch = cut_lineage(sketch)
     small_pred = None
     for name in targets:
         cond = F.col(f"_est_{name}") < exact_below
         small_pred = cond if small_pred is None else small_pred | cond
     # Keys of small groups: a group is small only if its estimate is, so the
-    # exact recount touches few distinct values per key.
+    # exact recount touches few distinct values per key.  When every group is
+    # large (the usual case at scale) the rows are not read a second time.
     small_keys = sketch.where(small_pred).select(key)
-    exact = (
-        rows.join(small_keys, key, "left_semi")
-        .groupBy(key)
-        .agg(*[F.count_distinct(c).alias(f"_exact_{name}") for name, c in targets.items()])
-    )
-    out = sketch.join(exact, key, "left")
+    if small_keys.isEmpty():
+        out = sketch.withColumns({f"_exact_{name}": F.lit(None).cast("long") for name in targets})
+    else:
+        exact = (
+            rows.join(small_keys, key, "left_semi")
+            .groupBy(key)
+            .agg(*[F.count_distinct(c).alias(f"_exact_{name}") for name, c in targets.items()])
+        )
+        out = sketch.join(exact, key, "left")
     cols = [key, *extra.keys()]
     for name in targets:
         est = F.when(

@@ -83,9 +83,9 @@ def average_rank_desc(value: str, partition: tuple[str, ...] = ()) -> F.Column:
 def category_analysis(cat_prof: DataFrame) -> DataFrame:
     """Category profitability plus revenue rank and share of total revenue."""
     total = Window.partitionBy()
-    share = F.col("total_revenue").cast("double") / F.sum(
-        F.col("total_revenue").cast("double")
-    ).over(total)
+    share = F.try_divide(
+        F.col("total_revenue").cast("double"), F.sum(F.col("total_revenue").cast("double")).over(total)
+    )
     return cat_prof.withColumns(
         {
             "rank": average_rank_desc("total_revenue"),

@@ -9,6 +9,7 @@ them while writing; inputs are never altered.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,15 @@ def raw_checks(t) -> dict[str, DataFrame]:
 
 def run_checks(spark, t, quarantine_dir: str) -> DataFrame:
     """Write each check's rows under ``quarantine_dir/<check>``; return the counts."""
-    counts = [
-        (name, write_table(bad, posixpath.join(quarantine_dir, name)))
-        for name, bad in raw_checks(t).items()
-    ]
+    checks = raw_checks(t)
+
+    def write(item):
+        name, bad = item
+        return name, write_table(bad, posixpath.join(quarantine_dir, name))
+
+    # The checks are independent jobs; submitting them together lets the
+    # scheduler overlap their stages instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=min(len(checks), 8)) as pool:
+        counts = list(pool.map(write, checks.items()))
     # One row per check.
     return spark.createDataFrame(counts, "check_name string, bad_rows bigint")

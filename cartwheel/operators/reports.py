@@ -28,7 +28,8 @@ def overview_kpis(monthly: DataFrame, metrics: DataFrame) -> DataFrame:
     persons = metrics.agg(
         F.count(F.lit(1)).alias("unique_customers"),
         F.coalesce(
-            F.count_if(F.col("frequency") > 1) * F.lit(100.0) / F.count(F.lit(1)), F.lit(0.0)
+            F.try_divide(F.count_if(F.col("frequency") > 1) * F.lit(100.0), F.count(F.lit(1))),
+            F.lit(0.0),
         ).alias("repeat_rate"),
     )
     return attach_scalars(totals, persons)
