@@ -23,7 +23,10 @@ from cartwheel.session import cut_lineage
 
 PERSON = "customer_unique_id"
 EXACT_BELOW = 200
-RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ sketches: 8192 registers,
+# an actual error of about 1.15%, so a 5% error is more than four standard
+# deviations away while the sketch stays half the size of a 1% one.
+RSD = 0.0125
 
 
 def approx_distinct_by(

@@ -89,7 +89,7 @@ def test_revenue_forecast_run_matches_job(spark, scratch):
     assert stored.count() == marts.monthly_revenue(spark, src).count() + 6
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "sf0.1"])
 def test_approximate_counts_within_bounds(spark, duck, dataset):
     src = data_dir(dataset)
     got = {r.order_month: r for r in monitoring.approx_monthly_unique_customers(spark, src).collect()}
