@@ -11,19 +11,20 @@ from __future__ import annotations
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartwheel.sources.sinks import write_table
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Every copy beyond the first of each set of identical rows (nulls compare equal)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    extra = groups.where(F.col("_copies") > 1).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))
-    )
-    return extra.drop("_copies", "_copy")
+    """Each set of identical rows (nulls compare equal) that occurs more than once.
+
+    One row per set with ``extra_copies`` = copies beyond the first, so a row
+    repeated millions of times is still one quarantine row, computed by a
+    partial aggregate instead of being expanded in one task.
+    """
+    groups = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("extra_copies"))
+    return groups.where(F.col("extra_copies") > 0)
 
 
 def _unknown(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -58,12 +59,20 @@ def raw_checks(t) -> dict[str, DataFrame]:
 
 
 def run_checks(spark, t, quarantine_dir: str) -> DataFrame:
-    """Write each check's rows under ``quarantine_dir/<check>``; return the counts."""
+    """Write each check's rows under ``quarantine_dir/<check>``; return the counts.
+
+    A check's count is its number of offending input rows: for repeated rows
+    that is the sum of ``extra_copies``.
+    """
     checks = raw_checks(t)
 
     def write(item):
         name, bad = item
-        return name, write_table(bad, posixpath.join(quarantine_dir, name))
+        weight = F.col("extra_copies") if "extra_copies" in bad.columns else F.lit(1)
+        obs = Observation()
+        observed = bad.observe(obs, F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("rows"))
+        observed.write.mode("overwrite").parquet(posixpath.join(quarantine_dir, name))
+        return name, int(obs.get["rows"])
 
     # The checks are independent jobs; submitting them together lets the
     # scheduler overlap their stages instead of running them one by one.

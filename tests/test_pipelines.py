@@ -22,9 +22,11 @@ def test_load_raw_and_quality_checks(spark, duck, scratch, dataset):
     out = tempfile.mkdtemp(dir=scratch)
     got = monitoring.raw_data_quality_checks(spark, src, out)
     compare_with_sql(got, duck(dataset), sql.RAW_DATA_QUALITY_CHECKS_SQL)
-    stored = spark.read.parquet(os.path.join(out, "quarantine", "repeated_item_rows")).count()
+    stored = spark.read.parquet(os.path.join(out, "quarantine", "repeated_item_rows"))
     expect = {r.check_name: r.bad_rows for r in got.collect()}["repeated_item_rows"]
-    assert stored == expect
+    assert (stored.agg(F.sum("extra_copies")).collect()[0][0] or 0) == expect
+    unknown = spark.read.parquet(os.path.join(out, "quarantine", "items_unknown_seller")).count()
+    assert unknown == {r.check_name: r.bad_rows for r in got.collect()}["items_unknown_seller"]
 
 
 def test_csv_input_round_trip(spark, scratch):
