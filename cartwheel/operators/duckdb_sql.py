@@ -449,3 +449,37 @@ UNION ALL SELECT 'shop_customers', count(*) FROM shop_customers
 UNION ALL SELECT 'shop_sellers', count(*) FROM shop_sellers
 UNION ALL SELECT 'shop_products', count(*) FROM shop_products
 """
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+d AS (
+  SELECT *, date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                      CAST(order_delivered_customer_date AS DATE)) AS late_days
+  FROM fact WHERE is_delivered = 1 AND customer_state IS NOT NULL),
+a AS (
+  SELECT customer_state,
+         count(order_id) AS delivered_orders,
+         count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS missing_delivery_date,
+         count(*) FILTER (WHERE late_days <= 0) AS on_time_orders,
+         count(*) FILTER (WHERE late_days > 0) AS late_orders,
+         avg(CASE WHEN late_days > 0 THEN CAST(late_days AS DOUBLE) END) AS avg_days_late,
+         avg(CASE WHEN late_days <= 0 THEN avg_review_score END) AS avg_review_on_time,
+         avg(CASE WHEN late_days > 0 THEN avg_review_score END) AS avg_review_late
+  FROM d GROUP BY customer_state)
+SELECT *, round_even(CAST(on_time_orders AS DOUBLE) * 100.0
+                     / nullif(on_time_orders + late_orders, 0) * 10, 0) / 10 AS on_time_pct
+FROM a
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+a AS (
+  SELECT order_month, payment_type, count(order_id) AS orders,
+         CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS gmv,
+         avg(CAST(installments AS DOUBLE)) AS avg_installments
+  FROM fact WHERE is_delivered = 1 AND payment_type IS NOT NULL GROUP BY 1, 2)
+SELECT *, round_even(CAST(gmv AS DOUBLE) * 100.0
+                     / nullif(sum(CAST(gmv AS DOUBLE)) OVER (PARTITION BY order_month), 0) * 10, 0)
+          / 10 AS gmv_share_pct
+FROM a
+"""

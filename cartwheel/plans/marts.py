@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import cohorts, fact, profitability, revenue, rfm, rollups
+from cartwheel.operators import cohorts, fact, operations, profitability, revenue, rfm, rollups
 from cartwheel.sources.readers import Tables
 
 
@@ -115,3 +115,11 @@ def customer_monetary_rank(
     spark: SparkSession, source_dir: str, snapshot: str = rfm.DEFAULT_SNAPSHOT
 ) -> DataFrame:
     return rfm.customer_monetary_rank(rfm_metrics(spark, source_dir, snapshot))
+
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.delivery_performance(fact_from(Tables(spark, source_dir)))
+
+
+def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.payment_mix(fact_from(Tables(spark, source_dir)))

@@ -12,8 +12,9 @@ micro-batch id in the target path:
   stored as an append-only log of upserted rows, read back as the latest row
   per key (merge on read).
 
-The stateful aggregations keep one state row per month or per order and no
-watermark, because late rows must still count.  On a cluster, point
+The stateful operators (de-duplication of accepted order ids, monthly and
+per-order aggregates) keep their state in the checkpoint with no watermark,
+because late rows must still count and a late copy must still be dropped.  On a cluster, point
 ``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider so
 per-order state lives on disk.
 """
@@ -109,30 +110,31 @@ def stream_orders_ingest(
     glob: str = "shop_orders.parquet",
     max_files: int | None = None,
 ) -> DataFrame:
-    """Validate streamed orders, store new accepted ones once, quarantine the rest.
+    """Validate streamed orders, store each accepted order id once, quarantine the rest.
 
-    Returns the stored table after all available input has been processed.
+    Two queries share the source: rejected rows (with a reason) go to the
+    quarantine table; accepted rows pass a stateful ``dropDuplicates`` on
+    ``order_id``, whose state is committed with each micro-batch, so a replayed
+    batch emits exactly the rows it emitted before.  Returns the stored table
+    after all available input has been processed.
     """
     home = stream_home(spark, "orders_ingest", source_dir, glob, out_dir)
     stored, quarantine = posixpath.join(home, "orders"), posixpath.join(home, "quarantine")
     columns = [f.name for f in SCHEMAS["shop_orders"].fields]
+    checked = with_reject_reason(read_stream(spark, source_dir, "shop_orders", glob, max_files))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reject_reason(batch)
-        _write_batch(checked.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
-        accepted = checked.where(F.col("reject_reason").isNull()).select(*columns)
-        # One row per order id, chosen by content so replays pick the same row.
-        first = accepted.groupBy("order_id").agg(
-            F.min(F.struct(*[c for c in columns if c != "order_id"])).alias("_r")
-        )
-        fresh = first.select("order_id", *[F.col("_r")[c].alias(c) for c in columns if c != "order_id"])
-        if path_exists(spark, stored):
-            earlier = spark.read.parquet(stored).where(F.col("batch_id") < batch_id).select("order_id")
-            fresh = fresh.join(earlier, "order_id", "left_anti")
-        _write_batch(fresh.select(*columns), stored, batch_id)
-
-    stream = read_stream(spark, source_dir, "shop_orders", glob, max_files)
-    _run(stream.writeStream.foreachBatch(handle), posixpath.join(home, "_checkpoint"))
+    def to_quarantine(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, quarantine, batch_id)
+
+    def to_store(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, stored, batch_id)
+
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    accepted = (
+        checked.where(F.col("reject_reason").isNull()).select(*columns).dropDuplicates(["order_id"])
+    )
+    _run(rejected.writeStream.foreachBatch(to_quarantine), posixpath.join(home, "_checkpoint_quarantine"))
+    _run(accepted.writeStream.foreachBatch(to_store), posixpath.join(home, "_checkpoint"))
     if not path_exists(spark, stored):
         return spark.createDataFrame([], SCHEMAS["shop_orders"])
     return spark.read.parquet(stored).select(*columns)

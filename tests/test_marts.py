@@ -26,6 +26,8 @@ CASES = [
     ("state_freight", marts.state_freight, sql.STATE_FREIGHT_SQL),
     ("cohort_retention", marts.cohort_retention, sql.COHORT_RETENTION_SQL),
     ("cohort_retention_by_state", marts.cohort_retention_by_state, sql.COHORT_RETENTION_BY_STATE_SQL),
+    ("delivery_performance", marts.delivery_performance, sql.DELIVERY_PERFORMANCE_SQL),
+    ("payment_mix", marts.payment_mix, sql.PAYMENT_MIX_SQL),
 ]
 
 
