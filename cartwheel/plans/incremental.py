@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.fact import FACT_COLUMNS, build_fact_orders
+from cartwheel.session import cut_lineage
 from cartwheel.sources.readers import conform
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.streaming.jobs import latest_by_key, path_exists
 
 INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
-VERSIONED_KEYS = {"shop_orders": "order_id", "shop_customers": "customer_id"}
 
 
 def _staged(spark: SparkSession, store: str, table: str, upto: int) -> DataFrame:
@@ -44,7 +44,7 @@ def _staged(spark: SparkSession, store: str, table: str, upto: int) -> DataFrame
 
 
 def _latest_version(df: DataFrame, key: str) -> DataFrame:
-    """Latest staged row of each key; within one batch the smallest row wins."""
+    """Latest staged row of each key; within one batch the largest row wins."""
     cols = [c for c in df.columns if c not in (key, "batch_id")]
     ordering = F.struct(F.col("batch_id"), *[F.col(c) for c in cols])
     latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), ordering).alias("_r"))
@@ -68,26 +68,33 @@ def merge_fact_batch(spark: SparkSession, batch: dict[str, DataFrame], store: st
         )
     staged = {t: _staged(spark, store, t, batch_id) for t in INPUTS}
     now = {t: staged[t].where(F.col("batch_id") == batch_id) for t in INPUTS}
-    orders = _latest_version(staged["shop_orders"], "order_id")
-    customers = _latest_version(staged["shop_customers"], "customer_id")
+    # Orders touched by this batch: ids in any of its order tables, plus every
+    # staged order of a customer whose row arrived now.  Only these orders are
+    # versioned, rolled up and rewritten, so the shuffles scale with the batch.
+    arrived_customers = now["shop_customers"].select("customer_id").distinct()
     touched = (
         now["shop_orders"].select("order_id")
         .unionByName(now["order_items"].select("order_id"))
         .unionByName(now["order_payments"].select("order_id"))
         .unionByName(now["order_reviews"].select("order_id"))
         .unionByName(
-            orders.join(now["shop_customers"].select("customer_id").distinct(), "customer_id", "left_semi")
-            .select("order_id")
+            staged["shop_orders"].join(arrived_customers, "customer_id", "left_semi").select("order_id")
         )
         .where(F.col("order_id").isNotNull())
         .distinct()
     )
+    touched = cut_lineage(touched)
 
     def only_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, "order_id", "left_semi").drop("batch_id")
 
+    orders = _latest_version(staged["shop_orders"].join(touched, "order_id", "left_semi"), "order_id")
+    needed = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    customers = _latest_version(
+        staged["shop_customers"].join(needed, "customer_id", "left_semi"), "customer_id"
+    )
     rebuilt = build_fact_orders(
-        only_touched(orders),
+        orders,
         only_touched(staged["order_items"]),
         only_touched(staged["order_payments"]),
         only_touched(staged["order_reviews"]),
@@ -115,9 +122,7 @@ def current_fact(spark: SparkSession, store: str) -> DataFrame:
     """The stored fact table: latest logged row per order, tombstones removed."""
     log_path = posixpath.join(store, "fact_log")
     if not path_exists(spark, log_path):
-        return build_fact_orders(
-            *[spark.createDataFrame([], SCHEMAS[t]) for t in ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")]
-        )
+        return build_fact_orders(*[spark.createDataFrame([], SCHEMAS[t]) for t in INPUTS])
     latest = latest_by_key(spark.read.parquet(log_path), "order_id")
     return latest.where(~F.col("_deleted")).select(*FACT_COLUMNS)
 
