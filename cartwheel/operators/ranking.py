@@ -72,11 +72,17 @@ def unique_rank(
     return ranked.drop("_rank_pid", "_rank_pos", "_rank_off")
 
 
+MAX_BROADCAST_LEVELS = 1_000_000
+
+
 def tie_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Append ``rank_col`` = 1 + number of rows with a strictly smaller ``value``.
 
-    Meant for values with few distinct levels (days, counts): the histogram has
-    one row per level, and Spark broadcasts it back when AQE finds it small.
+    Meant for values with few distinct levels (days, counts): the histogram
+    has one row per level.  It is materialised, its size checked, and it is
+    broadcast back when it has at most ``MAX_BROADCAST_LEVELS`` rows, so a
+    value shared by a third of all rows never becomes one hot join partition;
+    a larger histogram falls back to a shuffled join with AQE skew splitting.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_tie_n"))
     below = hist.withColumn(
@@ -91,6 +97,9 @@ def tie_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
             + F.lit(1)
         ).cast("long"),
     ).select(value, rank_col)
+    below = cut_lineage(below)
+    if below.count() <= MAX_BROADCAST_LEVELS:
+        below = F.broadcast(below)
     return df.join(below, value, "left")
 
 

@@ -23,6 +23,7 @@ def test_label_and_features_match_duckdb(spark, duck, dataset):
 
 
 def test_split_is_stratified_and_stable(spark):
+    # Made-up persons and labels for the test.
     rows = [(f"p{i:05d}", 1 if i % 3 else 0) for i in range(2003)]
     df = spark.createDataFrame(rows, "customer_unique_id string, churned int")
     a = churn.stratified_split(df)
@@ -66,6 +67,7 @@ def test_classification_report_by_hand(spark):
 
 
 def test_model_learns_planted_threshold_and_reloads(spark, scratch):
+    # Made-up persons whose label is a planted recency threshold.
     rows = spark.range(600).select(
         F.format_string("p%04d", "id").alias("customer_unique_id"),
         (F.col("id") * 7 % 400).cast("int").alias("recency_days"),
@@ -115,6 +117,7 @@ def test_score_consumers_with_fixed_scores(spark):
     """Reports that only read scores are exact given a deterministic score column."""
     from cartwheel.operators import reports
 
+    # Made-up persons, segments and scores for the test.
     rows = [
         ("a", "Champions", 2, Decimal("100.00"), 0, 0.10),
         ("b", "Champions", 1, Decimal("50.00"), 1, 0.80),
