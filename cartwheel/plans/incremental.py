@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.fact import FACT_COLUMNS, build_fact_orders
-from cartwheel.session import cut_lineage
+from cartwheel.session import cut_lineage, path_exists
 from cartwheel.sources.readers import conform
 from cartwheel.sources.schemas import SCHEMAS
-from cartwheel.streaming.jobs import latest_by_key, path_exists
+from cartwheel.streaming.jobs import latest_by_key
 
 INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import churn, cohorts, fact, forecast, profitability, revenue, rfm
+from cartwheel.plans import churn as churn_jobs
 from cartwheel.session import cut_lineage, storage_root
 from cartwheel.sources.readers import Tables, read_table
 from cartwheel.sources.schemas import RAW_TABLES
@@ -45,8 +46,12 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Row count of each raw input read with its declared schema (one lazy job)."""
+def load_raw_tables(spark: SparkSession, source_dir: str, fmt: str | None = None) -> DataFrame:
+    """Row count of each raw input read with its declared schema (one lazy job).
+
+    Each table is read as Parquet when ``<name>.parquet`` exists and as header
+    CSV otherwise, unless ``fmt`` forces one format.
+    """
     parts = [
         read_table(spark, source_dir, name, fmt).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
@@ -165,8 +170,6 @@ def write_churn_run(
 
 def churn_scoring_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the raw inputs' RFM features, score every person, write outputs."""
-    from cartwheel.plans import churn as churn_jobs
-
     labelled = churn_jobs.labelled_from(spark, source_dir)
     model = churn_jobs.model_for(spark, source_dir)
     return write_churn_run(spark, None, None, out_dir, model=model, labelled=labelled)

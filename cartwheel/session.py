@@ -45,6 +45,14 @@ def output_path(spark: SparkSession, *parts: str, root: str | None = None) -> st
     return posixpath.join(storage_root(spark, root), *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable shared storage and return the re-read copy.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.session import path_exists
 from cartwheel.sources.schemas import RAW_TABLES, REQUIRED, SCHEMAS
 
 
@@ -72,15 +73,24 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(df, name)
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table ``<source_dir>/<name>.<fmt>`` with its declared schema."""
+def detect_format(spark: SparkSession, source_dir: str, name: str) -> str:
+    """``parquet`` if ``<name>.parquet`` exists in the folder, else ``csv``."""
+    return "parquet" if path_exists(spark, table_path(source_dir, name, "parquet")) else "csv"
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = "parquet") -> DataFrame:
+    """Read one input table ``<source_dir>/<name>.<fmt>`` with its declared schema.
+
+    ``fmt=None`` picks Parquet when present and header CSV otherwise.
+    """
+    fmt = fmt or detect_format(spark, source_dir, name)
     path = table_path(source_dir, name, fmt)
     if fmt == "csv":
         return read_csv_table(spark, path, name)
     return conform(spark.read.parquet(path), name)
 
 
-def read_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_raw(spark: SparkSession, source_dir: str, fmt: str | None = "parquet") -> dict[str, DataFrame]:
     """The seven raw inputs keyed by table name."""
     return {name: read_table(spark, source_dir, name, fmt) for name in RAW_TABLES}
 
@@ -88,7 +98,7 @@ def read_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict
 class Tables:
     """Lazy, cached access to the inputs of one source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt

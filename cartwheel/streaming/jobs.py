@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import month_key
-from cartwheel.session import storage_root
+from cartwheel.session import path_exists, storage_root
 from cartwheel.sources.readers import read_table
 from cartwheel.sources.schemas import SCHEMAS
 
@@ -44,13 +44,6 @@ ORDER_STATUSES = (
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def stream_home(spark: SparkSession, job: str, source_dir: str, glob: str, out_dir: str | None) -> str:
     """Per-source folder of one streaming job: checkpoint plus its tables."""
     tag = hashlib.sha1(f"{source_dir}|{glob}".encode()).hexdigest()[:12]

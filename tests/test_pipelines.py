@@ -112,3 +112,44 @@ def test_approx_rfm_scores_close_to_exact(spark):
         same = sum(exact[p][col] == approx[p][col] for p in exact)
         assert same >= 0.95 * len(exact)
         assert all(abs(exact[p][col] - approx[p][col]) <= 1 for p in exact)
+
+
+def test_load_raw_tables_mixes_formats(spark, scratch):
+    """A folder may deliver some tables as CSV and others as Parquet."""
+    import shutil
+
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(dir=scratch)
+    for name in ("shop_orders", "order_items", "order_payments", "shop_customers", "shop_sellers", "shop_products"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), folder)
+    read_table(spark, src, "order_reviews").write.option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, "order_reviews.csv"))
+    got = {r.table_name: r.row_count for r in pipelines.load_raw_tables(spark, folder).collect()}
+    expect = {r.table_name: r.row_count for r in pipelines.load_raw_tables(spark, src).collect()}
+    assert got == expect
+
+
+def test_end_to_end_stops_at_first_failure(spark, scratch):
+    import shutil
+
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(dir=scratch)
+    for name in ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), folder)
+    # No seller or product tables: publishing the marts must fail first.
+    out = tempfile.mkdtemp(dir=scratch)
+    rows = [tuple(r) for r in pipelines.end_to_end_refresh(spark, folder, out).collect()]
+    assert rows == [("publish_marts", 1, "failed")]
+
+
+def test_end_to_end_runs_every_step(spark, scratch):
+    src = data_dir("sf0.001")
+    out = tempfile.mkdtemp(dir=scratch)
+    rows = [tuple(r) for r in pipelines.end_to_end_refresh(spark, src, out).collect()]
+    assert rows == [(step, i, "ok") for i, step in enumerate(pipelines.STEPS, start=1)]
+    for part in ("marts/fact_orders", "results/forecast", "results/churn_predictions",
+                 "results/cohort_retention", "models/churn_model"):
+        assert os.path.exists(os.path.join(out, part)), part
+    preds = spark.read.parquet(os.path.join(out, "results", "churn_predictions"))
+    assert preds.count() == spark.read.parquet(os.path.join(out, "marts", "rfm_segments")).count()
