@@ -483,3 +483,141 @@ SELECT *, round_even(CAST(gmv AS DOUBLE) * 100.0
           / 10 AS gmv_share_pct
 FROM a
 """
+
+
+def _fit_ctes(rows: str, prefix: str) -> str:
+    """CTEs fitting y = a[month] + b * t per key ``k`` over CTE ``rows`` (k, ds, y, t)."""
+    p = prefix
+    return f"""
+{p}_mm AS (SELECT k, month(ds) AS m, avg(t) AS tm, avg(y) AS ym, count(*) AS c
+           FROM {rows} GROUP BY k, month(ds)),
+{p}_o AS (SELECT k, avg(t) AS tbar, avg(y) AS ybar, max(ds) AS last_ds, count(*) AS nn
+          FROM {rows} GROUP BY k),
+{p}_sums AS (
+  SELECT r.k,
+         sum((r.t - mm.tm) * (r.y - mm.ym)) AS sxy,
+         sum((r.t - mm.tm) * (r.t - mm.tm)) AS sxx,
+         sum((r.t - o.tbar) * (r.y - o.ybar)) AS sty,
+         sum((r.t - o.tbar) * (r.t - o.tbar)) AS stt,
+         max(mm.c) AS maxc
+  FROM {rows} r
+  JOIN {p}_mm mm ON mm.k = r.k AND mm.m = month(r.ds)
+  JOIN {p}_o o ON o.k = r.k
+  GROUP BY r.k),
+{p}_b AS (SELECT k, CASE WHEN maxc > 1 THEN sxy / sxx ELSE sty / (1 + stt) END AS b FROM {p}_sums),
+{p}_lv AS (SELECT mm.k, mm.m, mm.ym - b.b * mm.tm AS a FROM {p}_mm mm JOIN {p}_b b ON b.k = mm.k),
+{p}_abar AS (SELECT k, avg(a) AS abar FROM {p}_lv GROUP BY k)"""
+
+
+def _linear_forecast_sql(series: str, key: str | None) -> str:
+    """Fitted history plus six future months per series ``(k, ds, y)``."""
+    keep = f"k AS {key}, " if key else ""
+    return f"""
+WITH s AS ({series}),
+r AS (SELECT k, ds, y, CAST(row_number() OVER (PARTITION BY k ORDER BY ds) - 1 AS DOUBLE) AS t FROM s),
+{_fit_ctes('r', 'f')},
+hist AS (
+  SELECT r.k, r.ds, lv.a + b.b * r.t AS yhat, r.y AS actual, 0 AS is_forecast
+  FROM r JOIN f_b b ON b.k = r.k JOIN f_lv lv ON lv.k = r.k AND lv.m = month(r.ds)),
+steps AS (SELECT o.k, o.last_ds, o.nn, h FROM f_o o, range(1, 7) AS g(h)),
+fut AS (
+  SELECT st.k, CAST(st.last_ds + to_months(CAST(st.h AS INTEGER)) AS DATE) AS ds,
+         coalesce(lv.a, ab.abar) + b.b * (st.nn - 1 + st.h) AS yhat,
+         CAST(NULL AS DOUBLE) AS actual, 1 AS is_forecast
+  FROM steps st
+  JOIN f_b b ON b.k = st.k
+  JOIN f_abar ab ON ab.k = st.k
+  LEFT JOIN f_lv lv ON lv.k = st.k
+       AND lv.m = month(CAST(st.last_ds + to_months(CAST(st.h AS INTEGER)) AS DATE))),
+u AS (SELECT * FROM hist UNION ALL SELECT * FROM fut)
+SELECT {keep}ds, yhat, yhat * 0.85 AS yhat_lower, yhat * 1.15 AS yhat_upper, actual,
+       'LinearTrend' AS model, CAST(is_forecast AS INTEGER) AS is_forecast,
+       CAST(NULL AS DOUBLE) AS mape
+FROM u
+"""
+
+
+def _backtest_sql(series: str, key: str | None) -> str:
+    keep = f"p.k AS {key}, " if key else ""
+    return f"""
+WITH s AS ({series}),
+n AS (SELECT k, ds, y, CAST(row_number() OVER (PARTITION BY k ORDER BY ds) - 1 AS DOUBLE) AS t,
+             count(*) OVER (PARTITION BY k) AS total FROM s),
+q AS (SELECT * FROM n WHERE total >= 4),
+tr AS (SELECT k, ds, y, t FROM q WHERE t < total - 3),
+te AS (SELECT k, ds, y, t FROM q WHERE t >= total - 3),
+{_fit_ctes('tr', 'g')},
+p AS (
+  SELECT te.k, te.ds, te.y AS actual, coalesce(lv.a, ab.abar) + b.b * te.t AS yhat
+  FROM te JOIN g_b b ON b.k = te.k JOIN g_abar ab ON ab.k = te.k
+  LEFT JOIN g_lv lv ON lv.k = te.k AND lv.m = month(te.ds)),
+e AS (SELECT k, round_even(avg(CASE WHEN actual <> 0 THEN abs(actual - yhat) / abs(actual) END)
+                           * 100 * 100, 0) / 100 AS mape FROM p GROUP BY k)
+SELECT {keep}p.ds, p.actual, p.yhat, e.mape FROM p JOIN e ON e.k = p.k
+"""
+
+
+_SERIES_ALL = f"SELECT 1 AS k, ds, y FROM ({MONTHLY_SERIES_SQL})"
+_SERIES_STATE = (
+    "SELECT customer_state AS k, CAST(strptime(order_month, '%Y-%m') AS DATE) AS ds, "
+    f"CAST(gmv AS DOUBLE) AS y FROM ({STATE_MONTHLY_REVENUE_SQL})"
+)
+_SERIES_SELLER = (
+    "SELECT seller_id AS k, CAST(strptime(order_month, '%Y-%m') AS DATE) AS ds, "
+    f"CAST(gmv AS DOUBLE) AS y FROM ({SELLER_MONTHLY_REVENUE_SQL})"
+)
+_SERIES_CATEGORY = (
+    "SELECT product_category_name AS k, CAST(strptime(order_month, '%Y-%m') AS DATE) AS ds, "
+    f"CAST(revenue AS DOUBLE) AS y FROM ({CATEGORY_MONTHLY_REVENUE_SQL})"
+)
+
+LINEAR_SEASONAL_FORECAST_SQL = _linear_forecast_sql(_SERIES_ALL, None)
+FORECAST_BACKTEST_SQL = _backtest_sql(_SERIES_ALL, None)
+STATE_FORECAST_BACKTEST_SQL = _backtest_sql(_SERIES_STATE, "customer_state")
+
+
+def _keyed_forecast_sql(series: str, key: str) -> str:
+    return f"""
+SELECT {key}, ds, yhat, yhat_lower, yhat_upper, actual, model, is_forecast
+FROM ({_linear_forecast_sql(series, key)})
+"""
+
+
+STATE_REVENUE_FORECAST_SQL = _keyed_forecast_sql(_SERIES_STATE, "customer_state")
+SELLER_REVENUE_FORECAST_SQL = _keyed_forecast_sql(_SERIES_SELLER, "seller_id")
+CATEGORY_REVENUE_FORECAST_SQL = _keyed_forecast_sql(_SERIES_CATEGORY, "product_category_name")
+
+FORECAST_TABLE_SQL = f"""
+SELECT f.ds, f.yhat, f.yhat_lower, f.yhat_upper, f.actual, f.model, f.is_forecast,
+       (SELECT max(mape) FROM ({FORECAST_BACKTEST_SQL})) AS mape
+FROM ({LINEAR_SEASONAL_FORECAST_SQL}) f
+"""
+
+REVENUE_FORECAST_RUN_SQL = f"""
+SELECT ds, yhat, yhat_lower, yhat_upper, actual, model, mape, is_forecast
+FROM ({LINEAR_SEASONAL_FORECAST_SQL})
+"""
+
+FORECAST_KPIS_SQL = f"""
+WITH t AS ({FORECAST_TABLE_SQL})
+SELECT coalesce((SELECT actual FROM t WHERE is_forecast = 0 AND actual IS NOT NULL
+                 ORDER BY ds DESC LIMIT 1), 0.0) AS latest_actual,
+       (SELECT sum(yhat) FROM t WHERE is_forecast = 1) AS forecast_total,
+       (SELECT max(mape) FROM t) AS mape,
+       (SELECT model FROM t ORDER BY ds LIMIT 1) AS model
+"""
+
+COHORT_MATRIX_SQL = f"""
+WITH r AS ({COHORT_RETENTION_SQL}),
+latest AS (SELECT DISTINCT cohort_month FROM r ORDER BY cohort_month DESC LIMIT 12)
+SELECT strftime(cohort_month, '%Y-%m-%d') AS "Cohort",
+       max(CASE WHEN period = 0 THEN retention_rate END) AS "M+0",
+       max(CASE WHEN period = 1 THEN retention_rate END) AS "M+1",
+       max(CASE WHEN period = 2 THEN retention_rate END) AS "M+2",
+       max(CASE WHEN period = 3 THEN retention_rate END) AS "M+3",
+       max(CASE WHEN period = 4 THEN retention_rate END) AS "M+4",
+       max(CASE WHEN period = 5 THEN retention_rate END) AS "M+5",
+       max(CASE WHEN period = 6 THEN retention_rate END) AS "M+6"
+FROM r WHERE cohort_month IN (SELECT * FROM latest)
+GROUP BY cohort_month
+"""

@@ -135,3 +135,29 @@ def test_forecast_reports_follow_the_table(spark):
         assert d.Month == f.ds.strftime("%b %Y")
         whole = round(f.yhat)
         assert d.forecast_gmv == ("R$-" if whole < 0 else "R$") + f"{abs(whole):,}"
+
+
+FORECAST_CASES = [
+    ("linear_seasonal_forecast", forecasting.linear_seasonal_forecast, sql.LINEAR_SEASONAL_FORECAST_SQL),
+    ("forecast_backtest", forecasting.forecast_backtest, sql.FORECAST_BACKTEST_SQL),
+    ("forecast_table", forecasting.forecast_table, sql.FORECAST_TABLE_SQL),
+    ("state_revenue_forecast", forecasting.state_revenue_forecast, sql.STATE_REVENUE_FORECAST_SQL),
+    ("seller_revenue_forecast", forecasting.seller_revenue_forecast, sql.SELLER_REVENUE_FORECAST_SQL),
+    ("category_revenue_forecast", forecasting.category_revenue_forecast, sql.CATEGORY_REVENUE_FORECAST_SQL),
+    ("state_forecast_backtest", forecasting.state_forecast_backtest, sql.STATE_FORECAST_BACKTEST_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,statement", FORECAST_CASES, ids=[c[0] for c in FORECAST_CASES])
+def test_forecasts_match_duckdb(spark, duck, dataset, name, job, statement):
+    # The SQL fits with centred sums, the Spark plan with sufficient statistics.
+    compare_with_sql(job(spark, data_dir(dataset)), duck(dataset), statement, rel_tol=1e-7)
+
+
+def test_forecast_kpis_and_matrix_match_duckdb(spark, duck):
+    from cartwheel.plans import marts, reports
+
+    src = data_dir("odd")
+    compare_with_sql(reports.forecast_kpis(spark, src), duck("odd"), sql.FORECAST_KPIS_SQL, rel_tol=1e-7)
+    compare_with_sql(marts.cohort_matrix(spark, src), duck("odd"), sql.COHORT_MATRIX_SQL)
