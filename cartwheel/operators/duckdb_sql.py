@@ -621,3 +621,23 @@ SELECT strftime(cohort_month, '%Y-%m-%d') AS "Cohort",
 FROM r WHERE cohort_month IN (SELECT * FROM latest)
 GROUP BY cohort_month
 """
+
+YEARLY_GROWTH_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+y AS (SELECT order_year, count(order_id) AS orders,
+             CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS gmv
+      FROM fact WHERE is_delivered = 1 GROUP BY order_year),
+g AS (SELECT *,
+             CASE WHEN lag(gmv) OVER (ORDER BY order_year) <> 0
+                  THEN (CAST(gmv AS DOUBLE) - CAST(lag(gmv) OVER (ORDER BY order_year) AS DOUBLE))
+                       / CAST(lag(gmv) OVER (ORDER BY order_year) AS DOUBLE) * 100 END AS gmv_growth_pct,
+             CASE WHEN lag(orders) OVER (ORDER BY order_year) <> 0
+                  THEN (CAST(orders AS DOUBLE) - lag(orders) OVER (ORDER BY order_year))
+                       / lag(orders) OVER (ORDER BY order_year) * 100 END AS order_growth_pct
+      FROM y),
+s AS (SELECT arg_min(CAST(gmv AS DOUBLE), order_year) AS g0, arg_max(CAST(gmv AS DOUBLE), order_year) AS g1,
+             max(order_year) - min(order_year) AS years FROM y)
+SELECT g.*, CASE WHEN s.years > 0 AND s.g0 > 0
+                 THEN (pow(s.g1 / s.g0, 1.0 / s.years) - 1) * 100 END AS cagr_pct
+FROM g, s
+"""

@@ -122,3 +122,39 @@ def category_monthly_revenue(fact: DataFrame, items: DataFrame, products: DataFr
         F.col("revenue_lag1").cast(DEC).alias("revenue_lag1"),
         "mom_growth",
     )
+
+
+def yearly_growth(fact: DataFrame) -> DataFrame:
+    """Delivered GMV and orders per purchase year, year-on-year growth and CAGR.
+
+    ``cagr_pct`` compares the first and the last year present:
+    ``((last / first) ** (1 / (years apart)) - 1) * 100``, null with one year
+    or a non-positive first-year GMV.  Years are few, so the window and the
+    one-row summary are small.
+    """
+    yearly = delivered(fact).groupBy("order_year").agg(
+        F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("payment_value"), F.lit(0)).cast(DEC).alias("gmv"),
+    )
+    w = Window.orderBy("order_year")
+    out = (
+        yearly.withColumn("gmv_growth_pct", _growth(F.col("gmv"), F.lag("gmv").over(w)))
+        .withColumn("order_growth_pct", _growth(F.col("orders"), F.lag("orders").over(w)))
+    )
+    span = out.agg(
+        F.min_by("gmv", "order_year").cast("double").alias("_g0"),
+        F.max_by("gmv", "order_year").cast("double").alias("_g1"),
+        (F.max("order_year") - F.min("order_year")).alias("_years"),
+    )
+    cagr = F.when(
+        (F.col("_years") > 0) & (F.col("_g0") > 0),
+        (F.pow(F.col("_g1") / F.col("_g0"), F.lit(1.0) / F.col("_years")) - F.lit(1.0)) * F.lit(100.0),
+    )
+    k = "_scalar_key"
+    summary = span.select(cagr.alias("cagr_pct")).withColumn(k, F.lit(1))
+    return (
+        out.withColumn(k, F.lit(1))
+        .join(F.broadcast(summary), k, "left")
+        .drop(k)
+        .select("order_year", "orders", "gmv", "gmv_growth_pct", "order_growth_pct", "cagr_pct")
+    )

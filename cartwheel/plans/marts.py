@@ -123,3 +123,7 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.payment_mix(fact_from(Tables(spark, source_dir)))
+
+
+def yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.yearly_growth(fact_from(Tables(spark, source_dir)))

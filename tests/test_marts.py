@@ -28,6 +28,7 @@ CASES = [
     ("cohort_retention_by_state", marts.cohort_retention_by_state, sql.COHORT_RETENTION_BY_STATE_SQL),
     ("delivery_performance", marts.delivery_performance, sql.DELIVERY_PERFORMANCE_SQL),
     ("payment_mix", marts.payment_mix, sql.PAYMENT_MIX_SQL),
+    ("yearly_growth", marts.yearly_growth, sql.YEARLY_GROWTH_SQL),
 ]
 
 
