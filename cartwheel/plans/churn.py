@@ -1,20 +1,25 @@
 """Churn jobs: features, labels, split, one shared fitted model, scores and reports.
 
 Fitting 300 boosted trees is the expensive step, so the fitted model is kept
-per (session, source folder, snapshot, settings) and shared by every job that
-scores with it in the same application.
+per (source files, snapshot, settings): in memory for the application and in
+shared storage (``models/churn_fitted/<fingerprint>``) for later applications.
 """
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import churn, rfm
 from cartwheel.plans.marts import fact_from
-from cartwheel.session import cut_lineage, output_path
-from cartwheel.sources.readers import Tables
+from cartwheel.session import cut_lineage, output_path, path_exists
+from cartwheel.sources.readers import Tables, table_path
+
+MODEL_INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 
 _MODELS: dict[tuple, PipelineModel] = {}
 _FRAMES: dict[tuple, DataFrame] = {}
@@ -47,16 +52,51 @@ def labelled_from(
     return _FRAMES[key]
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = MODEL_INPUTS) -> str:
+    """Hash of the input files' paths, sizes and modification times.
+
+    A model fitted on the same files (and settings) is reused across Spark
+    applications; any change to an input file gives a new fingerprint.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in tables:
+        for fmt in ("parquet", "csv"):
+            path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name, fmt))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                continue
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def model_for(
     spark: SparkSession,
     source_dir: str,
     settings: churn.BoostSettings = churn.FULL_MODEL,
     snapshot: str = rfm.DEFAULT_SNAPSHOT,
 ) -> PipelineModel:
+    """The fitted churn model for these inputs, fitted once and kept in shared storage."""
     key = _key(spark, source_dir, "model", snapshot, settings)
     if key not in _MODELS:
-        labelled = labelled_from(spark, source_dir, snapshot)
-        _MODELS[key] = churn.train_churn_model(labelled.where("is_test = 0"), settings=settings)
+        tag = hashlib.sha1(
+            f"{input_fingerprint(spark, source_dir)}|{snapshot}|{settings}".encode()
+        ).hexdigest()[:16]
+        path = output_path(spark, "models", "churn_fitted", tag)
+        done = output_path(spark, "models", "churn_fitted", f"{tag}.complete")
+        if path_exists(spark, posixpath.join(done, "_SUCCESS")):
+            _MODELS[key] = PipelineModel.load(path)
+        else:
+            labelled = labelled_from(spark, source_dir, snapshot)
+            model = churn.train_churn_model(labelled.where("is_test = 0"), settings=settings)
+            model.write().overwrite().save(path)
+            # Written last: a model whose save was interrupted is never loaded.
+            spark.createDataFrame([(tag,)], "model string").write.mode("overwrite").parquet(done)
+            _MODELS[key] = model
     return _MODELS[key]
 
 
