@@ -12,7 +12,7 @@ from cartwheel.operators import duckdb_sql as sql
 from cartwheel.plans import marts, monitoring, pipelines
 from cartwheel.sources.readers import MissingColumnError, read_table
 
-from conftest import compare_with_sql, data_dir
+from conftest import assert_same_rows, compare_with_sql, data_dir
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -153,3 +153,22 @@ def test_end_to_end_runs_every_step(spark, scratch):
         assert os.path.exists(os.path.join(out, part)), part
     preds = spark.read.parquet(os.path.join(out, "results", "churn_predictions"))
     assert preds.count() == spark.read.parquet(os.path.join(out, "marts", "rfm_segments")).count()
+
+
+def test_report_files_round_trip(spark, scratch):
+    """Each written CSV reads back (with its schema) to exactly the job's rows."""
+    from cartwheel.sources.sinks import read_csv_result
+
+    src = data_dir("odd")
+    out = tempfile.mkdtemp(dir=scratch)
+    pipelines.profitability_reports(spark, src, out)
+    expected = {
+        "profitability_category": marts.category_analysis(spark, src),
+        "profitability_sellers": marts.seller_scorecard(spark, src),
+        "profitability_states": marts.state_freight(spark, src),
+        "cohort_retention": marts.cohort_matrix(spark, src),
+    }
+    for name, df in expected.items():
+        back = read_csv_result(spark, os.path.join(out, "results", name), df.schema)
+        # Means may differ in the last bit: summation order follows partitioning.
+        assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()], 1e-12)
