@@ -26,7 +26,8 @@ _FRAMES: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, source_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir, *extra)
+    """Cache key: the application, the input files' fingerprint and the settings."""
+    return (spark.sparkContext.applicationId, input_fingerprint(spark, source_dir), *extra)
 
 
 def features_from(spark: SparkSession, source_dir: str, snapshot: str = rfm.DEFAULT_SNAPSHOT) -> DataFrame:
