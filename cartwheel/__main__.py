@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cartwheel.sources.sinks import write_table
@@ -32,7 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"cartwheel-{args.command}").getOrCreate()
+    conf = SparkConf()
+    if not conf.contains("spark.ui.enabled"):
+        # Batch runs need no web UI; pass --conf spark.ui.enabled=true to get one.
+        conf.set("spark.ui.enabled", "false")
+    spark = SparkSession.builder.config(conf=conf).appName(f"cartwheel-{args.command}").getOrCreate()
     if args.command == "refresh":
         from cartwheel.plans.pipelines import end_to_end_refresh
 
