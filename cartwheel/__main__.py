@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         conf.set("spark.ui.enabled", "false")
     spark = SparkSession.builder.config(conf=conf).appName(f"cartwheel-{args.command}").getOrCreate()
     if args.command == "refresh":
-        from cartwheel.plans.pipelines import end_to_end_refresh
+        from cartwheel.plans.batch import end_to_end_refresh
 
         steps = end_to_end_refresh(spark, args.source, args.out).collect()
         for row in steps:

@@ -1,11 +1,11 @@
-"""Batch refresh pipelines: load, publish marts, model runs and result files.
+"""Batch refresh jobs: load, publish marts, model runs and result files.
 
 Layout under the output root (by default ``<spark.checkpoint.dir>/cartwheel``):
 
 * ``marts/<table>``: the seven published Parquet tables;
 * ``results/<name>``: header-CSV result files (and Parquet copies where the
   result feeds later jobs);
-* ``models/churn_model``: the fitted churn pipeline.
+* ``models/churn_model``: the fitted churn model (assembler plus trees).
 
 Later steps read only what earlier steps stored, so each step can be rerun
 on its own from the stored tables.  A rerun overwrites every output.

@@ -1,4 +1,4 @@
-"""Batch pipelines write what the jobs compute, and monitoring jobs stay in bounds."""
+"""Batch jobs write what the queries compute, and monitoring jobs stay in bounds."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import duckdb_sql as sql
-from cartwheel.plans import marts, monitoring, pipelines
+from cartwheel.plans import batch, marts, monitoring
 from cartwheel.sources.readers import MissingColumnError, read_table
 
 from conftest import assert_same_rows, compare_with_sql, data_dir
@@ -18,7 +18,7 @@ from conftest import assert_same_rows, compare_with_sql, data_dir
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_load_raw_and_quality_checks(spark, duck, scratch, dataset):
     src = data_dir(dataset)
-    compare_with_sql(pipelines.load_raw_tables(spark, src), duck(dataset), sql.LOAD_RAW_TABLES_SQL)
+    compare_with_sql(batch.load_raw_tables(spark, src), duck(dataset), sql.LOAD_RAW_TABLES_SQL)
     out = tempfile.mkdtemp(dir=scratch)
     got = monitoring.raw_data_quality_checks(spark, src, out)
     compare_with_sql(got, duck(dataset), sql.RAW_DATA_QUALITY_CHECKS_SQL)
@@ -62,21 +62,21 @@ def test_missing_required_column_is_named(spark, scratch):
 def test_publish_marts_writes_job_outputs(spark, scratch):
     src = data_dir("sf0.001")
     out = tempfile.mkdtemp(dir=scratch)
-    counts = {r.table_name: r.row_count for r in pipelines.publish_marts(spark, src, out).collect()}
-    assert set(counts) == set(pipelines.MART_TABLES)
+    counts = {r.table_name: r.row_count for r in batch.publish_marts(spark, src, out).collect()}
+    assert set(counts) == set(batch.MART_TABLES)
     fact = spark.read.parquet(os.path.join(out, "marts", "fact_orders"))
     assert fact.count() == counts["fact_orders"] == marts.fact_orders(spark, src).count()
     monthly = spark.read.parquet(os.path.join(out, "marts", "fct_monthly_revenue"))
     assert sorted(monthly.collect()) == sorted(marts.monthly_revenue(spark, src).collect())
     # A rerun replaces the tables with the same contents.
-    again = {r.table_name: r.row_count for r in pipelines.publish_marts(spark, src, out).collect()}
+    again = {r.table_name: r.row_count for r in batch.publish_marts(spark, src, out).collect()}
     assert again == counts
 
 
 def test_profitability_reports_write_csv(spark, scratch):
     src = data_dir("sf0.001")
     out = tempfile.mkdtemp(dir=scratch)
-    counts = {r.table_name: r.row_count for r in pipelines.profitability_reports(spark, src, out).collect()}
+    counts = {r.table_name: r.row_count for r in batch.profitability_reports(spark, src, out).collect()}
     assert counts["profitability_sellers"] == marts.seller_scorecard(spark, src).count()
     states = spark.read.option("header", True).csv(os.path.join(out, "results", "profitability_states"))
     assert states.count() == counts["profitability_states"]
@@ -86,7 +86,7 @@ def test_profitability_reports_write_csv(spark, scratch):
 def test_revenue_forecast_run_matches_job(spark, scratch):
     src = data_dir("sf0.001")
     out = tempfile.mkdtemp(dir=scratch)
-    stored = pipelines.revenue_forecast_run(spark, src, out)
+    stored = batch.revenue_forecast_run(spark, src, out)
     assert stored.where("is_forecast = 1").count() == 6
     assert stored.count() == marts.monthly_revenue(spark, src).count() + 6
 
@@ -125,8 +125,8 @@ def test_load_raw_tables_mixes_formats(spark, scratch):
     read_table(spark, src, "order_reviews").write.option("header", True).option("escape", '"').option(
         "ignoreLeadingWhiteSpace", False
     ).option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, "order_reviews.csv"))
-    got = {r.table_name: r.row_count for r in pipelines.load_raw_tables(spark, folder).collect()}
-    expect = {r.table_name: r.row_count for r in pipelines.load_raw_tables(spark, src).collect()}
+    got = {r.table_name: r.row_count for r in batch.load_raw_tables(spark, folder).collect()}
+    expect = {r.table_name: r.row_count for r in batch.load_raw_tables(spark, src).collect()}
     assert got == expect
 
 
@@ -139,15 +139,15 @@ def test_end_to_end_stops_at_first_failure(spark, scratch):
         shutil.copy(os.path.join(src, f"{name}.parquet"), folder)
     # No seller or product tables: publishing the marts must fail first.
     out = tempfile.mkdtemp(dir=scratch)
-    rows = [tuple(r) for r in pipelines.end_to_end_refresh(spark, folder, out).collect()]
+    rows = [tuple(r) for r in batch.end_to_end_refresh(spark, folder, out).collect()]
     assert rows == [("publish_marts", 1, "failed")]
 
 
 def test_end_to_end_runs_every_step(spark, scratch):
     src = data_dir("sf0.001")
     out = tempfile.mkdtemp(dir=scratch)
-    rows = [tuple(r) for r in pipelines.end_to_end_refresh(spark, src, out).collect()]
-    assert rows == [(step, i, "ok") for i, step in enumerate(pipelines.STEPS, start=1)]
+    rows = [tuple(r) for r in batch.end_to_end_refresh(spark, src, out).collect()]
+    assert rows == [(step, i, "ok") for i, step in enumerate(batch.STEPS, start=1)]
     for part in ("marts/fact_orders", "results/forecast", "results/churn_predictions",
                  "results/cohort_retention", "models/churn_model"):
         assert os.path.exists(os.path.join(out, part)), part
@@ -161,7 +161,7 @@ def test_report_files_round_trip(spark, scratch):
 
     src = data_dir("odd")
     out = tempfile.mkdtemp(dir=scratch)
-    pipelines.profitability_reports(spark, src, out)
+    batch.profitability_reports(spark, src, out)
     expected = {
         "profitability_category": marts.category_analysis(spark, src),
         "profitability_sellers": marts.seller_scorecard(spark, src),
