@@ -76,10 +76,16 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
 
 
 def customer_monetary_rank(metrics: DataFrame) -> DataFrame:
-    """Unique rank 1..n by descending spend, ties by ascending person id."""
+    """Unique rank 1..n by descending spend, ties by ascending person id.
+
+    The two columns are materialised once: the rank needs their count and
+    then a range-partitioned sort of them.
+    """
+    spend = cut_lineage(metrics.select(PERSON, "monetary"))
     ranked = unique_rank(
-        metrics.select(PERSON, "monetary"),
+        spend,
         [F.col("monetary").desc(), F.col(PERSON).asc()],
         "spend_rank",
+        n_rows=spend.count(),
     )
     return ranked.select(PERSON, "monetary", "spend_rank")
