@@ -95,10 +95,6 @@ def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(cohort_retention(spark, source_dir))
 
 
-def cohort_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_kpis(cohort_matrix(spark, source_dir))
-
-
 def rfm_metrics(spark: SparkSession, source_dir: str, snapshot: str = rfm.DEFAULT_SNAPSHOT) -> DataFrame:
     return rfm.rfm_metrics(fact_from(Tables(spark, source_dir)), snapshot)
 
