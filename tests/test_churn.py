@@ -6,6 +6,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel.operators import churn
@@ -140,3 +142,16 @@ def test_score_consumers_with_fixed_scores(spark):
     assert summary["Champions"].avg_monetary == 75.0 and summary["Champions"].avg_churn_prob == 0.45
     dist = {r.churn_risk: r.customers for r in reports.value_counts(banded, "churn_risk").collect()}
     assert dist == {"Low": 1, "High": 2}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=1, max_value=400), st.integers(min_value=1, max_value=400))
+def test_split_quotas_for_any_class_sizes(spark, churned, retained):
+    # Made-up persons: `churned` of class 1 and `retained` of class 0.
+    rows = [(f"c{i:04d}", 1) for i in range(churned)] + [(f"r{i:04d}", 0) for i in range(retained)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, churned int")
+    got = {(r.churned, r.is_test): r["count"] for r in churn.stratified_split(df).groupBy("churned", "is_test").count().collect()}
+    for cls, size in ((1, churned), (0, retained)):
+        assert abs(got.get((cls, 1), 0) - 0.2 * size) <= 1
+        assert got.get((cls, 1), 0) + got.get((cls, 0), 0) == size
+    assert abs(got.get((1, 1), 0) + got.get((0, 1), 0) - 0.2 * (churned + retained)) <= 1
