@@ -32,9 +32,19 @@ def snapshot_literal(snapshot: str | dt.datetime) -> F.Column:
     return F.to_timestamp_ntz(F.lit(str(snapshot)))
 
 
-def rfm_metrics(fact: DataFrame, snapshot: str | dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Per person over delivered orders: last order, orders, spend, recency, CLV proxy."""
-    per_person = delivered(fact).groupBy(PERSON).agg(
+def rfm_metrics(
+    fact: DataFrame, snapshot: str | dt.datetime = DEFAULT_SNAPSHOT, as_of: bool = False
+) -> DataFrame:
+    """Per person over delivered orders: last order, orders, spend, recency, CLV proxy.
+
+    By default orders after the snapshot are kept (their recency is negative,
+    and -1 leaves the CLV proxy null); ``as_of=True`` keeps only orders
+    purchased at or before the snapshot, for point-in-time scoring.
+    """
+    rows = delivered(fact)
+    if as_of:
+        rows = rows.where(F.col("order_purchase_timestamp") <= snapshot_literal(snapshot))
+    per_person = rows.groupBy(PERSON).agg(
         F.max("order_purchase_timestamp").alias("last_order"),
         F.count("order_id").alias("frequency"),
         F.coalesce(F.sum("payment_value"), F.lit(0)).cast(DEC).alias("monetary"),

@@ -48,3 +48,23 @@ def test_quintile_matches_rank_cut():
         expect = np.searchsorted(edges[1:-1], ranks, side="left") + 1
         got = [max(1, min(5, (5 * (k - 1) + n - 2) // (n - 1))) for k in range(1, n + 1)]
         assert list(expect) == got, n
+
+
+def test_as_of_snapshot_drops_later_orders(spark):
+    from pyspark.sql import functions as F
+
+    from cartwheel.operators import rfm
+    from cartwheel.plans.marts import fact_from
+    from cartwheel.sources.readers import Tables
+
+    fact = fact_from(Tables(spark, data_dir("sf0.001")))
+    snapshot = "2023-06-30 00:00:00"
+    kept = rfm.rfm_metrics(fact, snapshot, as_of=True)
+    assert kept.where(F.col("recency_days") < 0).count() == 0
+    expect = (
+        fact.where("is_delivered = 1")
+        .where(F.col("order_purchase_timestamp") <= F.lit(snapshot).cast("timestamp_ntz"))
+        .select("customer_unique_id").distinct().count()
+    )
+    assert kept.count() == expect
+    assert rfm.rfm_metrics(fact, snapshot).where(F.col("recency_days") < 0).count() > 0
