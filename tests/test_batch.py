@@ -172,3 +172,22 @@ def test_report_files_round_trip(spark, scratch):
         back = read_csv_result(spark, os.path.join(out, "results", name), df.schema)
         # Means may differ in the last bit: summation order follows partitioning.
         assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()], 1e-12)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_approximate_category_orders_within_bounds(spark, duck, dataset):
+    src = data_dir(dataset)
+    got = {r.product_category_name: r for r in monitoring.approx_category_distinct_orders(spark, src).collect()}
+    exact = {
+        r[0]: r
+        for r in duck(dataset).sql(
+            "SELECT product_category_name, total_revenue, total_freight, order_count "
+            f"FROM ({sql.CATEGORY_PROFITABILITY_SQL})"
+        ).fetchall()
+    }
+    assert got.keys() == exact.keys()
+    for name, (_, revenue, freight, orders) in exact.items():
+        g = got[name]
+        assert (g.total_revenue, g.total_freight) == (revenue, freight)
+        est = g.approx_order_count
+        assert est == orders if orders < 100 else abs(est - orders) <= 0.05 * orders
