@@ -116,3 +116,20 @@ def test_review_rollup_matches_batch_rollup(spark, feed, scratch, dataset):
     for x, y in zip(a, b):
         assert x[:2] == y[:2]
         assert (x[2] is None and y[2] is None) or abs(x[2] - y[2]) < 1e-9
+
+
+def test_orders_ingest_quarantines_invalid_rows(spark, feed, scratch):
+    src = data_dir("odd")
+    split_table(src, "shop_orders", 2, feed)
+    out = tempfile.mkdtemp(dir=scratch)
+    glob_pattern = "shop_orders-*.parquet"
+    jobs.stream_orders_ingest(spark, feed, out, glob=glob_pattern, max_files=1).count()
+    quarantined = jobs.quarantined_orders(spark, feed, out, glob=glob_pattern)
+    raw = read_table(spark, src, "shop_orders")
+    bad = jobs.with_reject_reason(raw).where(F.col("reject_reason").isNotNull())
+    assert quarantined.count() == bad.count()
+    assert set(r.reject_reason for r in quarantined.select("reject_reason").distinct().collect()) <= {
+        "missing order_id",
+        "missing purchase time",
+        "unknown status",
+    }
