@@ -641,3 +641,19 @@ SELECT g.*, CASE WHEN s.years > 0 AND s.g0 > 0
                  THEN (pow(s.g1 / s.g0, 1.0 / s.years) - 1) * 100 END AS cagr_pct
 FROM g, s
 """
+
+# Nearest cent of the double estimate by its exact binary value: 100 * est is
+# formed exactly as a + b from a half-width split of est, then the fraction is
+# compared with one half without rounding; exact ties go to the even cent.
+FREIGHT_ESTIMATE_ROUNDED_SQL = f"""
+WITH x AS ({FREIGHT_ESTIMATE_SQL}),
+s AS (SELECT *, 134217729.0 * est AS c FROM x),
+h AS (SELECT *, c - (c - est) AS hi FROM s),
+p AS (SELECT *, 100.0 * hi AS a, 100.0 * (est - hi) AS b FROM h),
+q AS (SELECT *, floor(a) AS k, (a - floor(a) - 0.5) + b AS r FROM p)
+SELECT order_id, order_item_id, seller_id, price,
+       CAST((k + CASE WHEN r > 0 THEN 1 WHEN r < 0 THEN 0
+                      WHEN CAST(k AS BIGINT) % 2 = 0 THEN 0 ELSE 1 END) / 100 AS DECIMAL(18,2))
+         AS freight_estimate
+FROM q
+"""

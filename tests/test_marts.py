@@ -29,6 +29,7 @@ CASES = [
     ("delivery_performance", marts.delivery_performance, sql.DELIVERY_PERFORMANCE_SQL),
     ("payment_mix", marts.payment_mix, sql.PAYMENT_MIX_SQL),
     ("yearly_growth", marts.yearly_growth, sql.YEARLY_GROWTH_SQL),
+    ("freight_estimate", marts.freight_estimate, sql.FREIGHT_ESTIMATE_ROUNDED_SQL),
 ]
 
 
