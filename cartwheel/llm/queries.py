@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, licenses, neighbours, packing, quality_classifier, quality_rules, warc
+from cartwheel.llm import bpe, licenses, near_duplicates, neighbours, packing, quality_classifier, quality_rules, warc
 from cartwheel.session import output_path
 
 
@@ -64,3 +64,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = warc.new_folder(output_path(spark))
     warc.write(_table(spark, folder, "pages"), archive)
     return warc.read(spark, archive).drop("payload", "url")
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, on four-word shingles."""
+    return near_duplicates.groups(_table(spark, folder, "documents"), words=4)
