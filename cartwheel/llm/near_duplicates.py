@@ -11,9 +11,9 @@ which the threshold is out of the question are dropped, and the rest is verified
 on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets count as one document.
-Within a band's bucket, documents are first compared with one of them; once links
-have merged most of a group, only documents that are still in different groups
-are compared with each other, so no link between groups is lost.
+Within a band's bucket, documents are first compared with one of them, which
+merges the bulk of every group. Buckets that still hold several groups are then
+searched in full, in blocks of bounded size, for any link between these groups.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ _SCALE, _RATE, _TOP = 1.001, 20.0, 65535
 #: Candidates are dropped if the threshold is less likely than the best
 #: similarity by this difference of log-likelihoods.
 DOUBT = 12.0
+#: Documents of a bucket that are searched together; larger buckets are cut up.
+BLOCK_ROWS = 1024
+#: Rounds of comparing a bucket's documents with one of them.
+HUB_ROUNDS = 2
 
 _FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -155,6 +159,68 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
+def _link_block(ids: list[int], held: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents of a block which belong together.
+
+    Counts the common shingles of one document with all others at once, by an
+    inverted index of the block. ``held`` has the components known so far.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code = np.unique(np.concatenate(sets), return_inverse=True)
+    by_code = np.argsort(code, kind="stable")
+    posted, bounds = owner[by_code], np.r_[0, np.cumsum(np.bincount(code))]
+    starts = np.r_[0, np.cumsum(sizes)]
+    group = np.unique(np.array(held), return_inverse=True)[1]
+    links = []
+    for k in range(len(sets)):
+        if (group == group[k]).all():
+            continue
+        own = code[starts[k] : starts[k + 1]]
+        count = bounds[own + 1] - bounds[own]
+        place = np.repeat(bounds[own] - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
+        common = np.bincount(posted[place], minlength=len(sets))
+        for other in np.flatnonzero(100 * common >= percent * (sizes + sizes[k] - common)).tolist():
+            if group[other] != group[k]:
+                links.append((ids[k], ids[other]))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between components that still share a bucket.
+
+    ``placed`` has ``bucket, id, component``. Buckets with equal members are
+    searched once.
+    """
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+    once = mixed.where("low < high").groupBy("held", "who").agg(F.min("bucket").alias("bucket"))
+    cut = F.ceil(F.col("held") / BLOCK_ROWS).cast("int")
+    rows = placed.join(once.select("bucket", cut.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    # Every two blocks of a bucket meet in one place.
+    met = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keyed = met.select("id", "component", F.xxhash64("bucket", F.least("own", "with"), F.greatest("own", "with")).alias("block")).join(texts, "id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ids, held, sets = None, [], [], []
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            own = [s for _, data, offsets in slices(batch.column("text")) for s in _sets(data, offsets, size)]
+            for at, row, component, found in zip(batch.column("block").to_pylist(), batch.column("id").to_pylist(), batch.column("component").to_pylist(), own, strict=True):
+                if at != block:
+                    links += _link_block(ids, held, sets, percent) if len(ids) > 1 else []
+                    block, ids, held, sets = at, [], [], []
+                ids.append(row)
+                held.append(component)
+                sets.append(found)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+        if len(ids) > 1 and (links := _link_block(ids, held, sets, percent)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+
+    return keyed.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
+
+
 def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate group of every document.
 
@@ -179,33 +245,20 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     texts = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id"))
 
     state = candidates.withColumn("component", F.col("id"))
-    links = tried = None
-    for spread in (False, False, True):
+    links = None
+    for round_ in range(HUB_ROUNDS + 1):
         placed = members.join(state, "id")
-        if spread:
-            # Whatever is still apart within a bucket is compared pair by pair.
-            mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-            left = placed.join(mixed, "bucket")
-            right = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = left.join(right, "bucket").where("component < other").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        else:
+        if round_ < HUB_ROUNDS:
             hub = placed.groupBy("bucket").agg(F.min("component").alias("hub"))
-            pairs = placed.join(hub, "bucket").where("component <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        pairs = pairs.distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        possible = _possible(pairs, sketches, threshold)
-        if not spread:
+            pairs = placed.join(hub, "bucket").where("component <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
             # One promising comparison for each document is enough to merge the bulk.
-            sure = F.col("similarity") >= threshold + 0.04
-            best = F.min_by("a", F.struct(F.when(sure, 0.0).otherwise(1 - F.col("similarity")), F.col("a")))
-            possible = possible.groupBy("b").agg(best.alias("a"))
-        checked = cut_lineage(possible.select("a", "b"))
-        found = _verified(checked, texts, words, percent)
+            rank = F.struct(F.when(F.col("similarity") >= threshold + 0.04, 0.0).otherwise(1 - F.col("similarity")), F.col("a"))
+            chosen = cut_lineage(_possible(pairs, sketches, threshold).groupBy("b").agg(F.min_by("a", rank).alias("a")))
+            found = _verified(chosen, texts, words, percent)
+        else:
+            found = _rest(placed, texts, words, percent)
         links = cut_lineage(found if links is None else links.unionByName(found))
-        tried = checked if tried is None else tried.unionByName(checked)
-        merged = components(links)
-        state = cut_lineage(candidates.join(merged, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+        state = cut_lineage(candidates.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
     by_text = first.join(state.where("id <> component"), "id", "left").select(*prints, F.coalesce("component", "id").alias("component_id"))
     grouped = rows.drop("sketch").join(by_text, prints, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
