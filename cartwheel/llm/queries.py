@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, licenses, near_duplicates, neighbours, packing, quality_classifier, quality_rules, warc
+from cartwheel.llm import bpe, licenses, near_duplicates, neighbours, packing, quality_classifier, quality_rules, repeated_passages, warc
 from cartwheel.session import output_path
 
 
@@ -66,6 +66,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read(spark, archive).drop("payload", "url")
 
 
+def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier passage."""
+    return repeated_passages.report(_table(spark, folder, "documents"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     return near_duplicates.groups(_table(spark, folder, "documents"), words=4)
