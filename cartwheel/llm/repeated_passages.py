@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.suffixes import first_equal
-from cartwheel.llm.text import prefix_hash, slices, span_hash
+from cartwheel.llm.text import prefix_hash, rolling_hash, slices, span_hash
 from cartwheel.session import cut_lineage, output_path
 
 #: Bytes of a string that must not occur twice, and of the anchors within it.
@@ -45,23 +45,28 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     n = len(data) - LENGTH + 1
     if n <= 0:
         return empty, empty, empty, empty, sums
-    at = np.arange(len(data) - ANCHOR + 1)
     # Hash above, place below: the smallest value is the leftmost of equal anchors.
-    value = (span_hash(sums, at, at + ANCHOR) & ~_LOW) | at.astype(np.uint64)
+    value = rolling_hash(sums, ANCHOR)
+    value &= ~_LOW
+    value |= np.arange(len(value), dtype=np.uint64)
     reach, width = LENGTH - ANCHOR + 1, 1
     while 2 * width <= reach:
         value = np.minimum(value[:-width], value[width:])
         width *= 2
     if width < reach:
         value = np.minimum(value[: -(reach - width)], value[reach - width :])
-    anchor = (value & _LOW).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(n), side="right") - 1
-    whole = np.flatnonzero(np.arange(n) + LENGTH <= offsets[text + 1])
-    if not len(whole):
-        return empty, empty, empty, empty, sums
-    anchor, text = anchor[whole], text[whole]
-    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
-    return text[first], whole[first], whole[np.r_[first[1:], len(whole)] - 1], anchor[first], sums
+    change = np.ones(n, dtype=bool)
+    np.not_equal(value[1:], value[:-1], out=change[1:])
+    # No window starts in the last bytes of a text.
+    whole = np.ones(n + 1, dtype=bool)
+    for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        whole[max(low, high - LENGTH + 1) : high] = False
+        if low < n:
+            change[low] = True
+    whole[n] = False
+    first = np.flatnonzero(change & whole[:n])
+    ends = np.flatnonzero(whole[:n] & (np.r_[change[1:], True] | ~whole[1:]))
+    return np.searchsorted(offsets, first, side="right") - 1, first, ends, (value[first] & _LOW).astype(np.int64), sums
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
@@ -113,19 +118,12 @@ def _emit(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _marks(places: np.ndarray) -> list[tuple]:
-    """Repeated windows as ranges of starts, one row each."""
-    places = np.sort(places)
+    """Windows, in order of place, as ranges of starts, one row each."""
     opens = np.flatnonzero(np.r_[True, (places["id"][1:] != places["id"][:-1]) | (places["print"][1:] != places["print"][:-1]) | (places["start"][1:] != places["start"][:-1] + 1)])
     closes = np.r_[opens[1:], len(places)] - 1
     return [(True, *places[a].item(), int(places["start"][b]), 0, None, None) for a, b in zip(opens.tolist(), closes.tolist(), strict=True)]
 
 
-def _sort_windows(windows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort windows by place, and tell which of them equal an earlier one."""
-    order = np.argsort(places, order=["id", "print", "start"], kind="stable")
-    return order, first_equal(windows[order]) != np.arange(len(order))
-
-
 def _sorted_blocks(runs: DataFrame, parts: int) -> DataFrame:
     """Sort the windows of every block of runs.
 
@@ -135,6 +133,8 @@ def _sorted_blocks(runs: DataFrame, parts: int) -> DataFrame:
     """
 
     def sort(rows: list[dict]) -> list[tuple]:
+        # Runs don't overlap, so windows in the order of runs are in order of place.
+        rows = sorted(rows, key=lambda r: (r["id"], r["print"], r["start"]))
         windows, places = [], []
         for r in rows:
             content = np.frombuffer(r["content"], dtype=np.uint8)
@@ -143,10 +143,9 @@ def _sorted_blocks(runs: DataFrame, parts: int) -> DataFrame:
             own["id"], own["print"], own["start"] = r["id"], r["print"], np.arange(r["start"], r["last"] + 1)
             places.append(own)
         windows, places = np.concatenate(windows), np.concatenate(places)
-        order, repeats = _sort_windows(windows, places)
-        out = _marks(places[order[repeats]]) if repeats.any() else []
-        left = order[~repeats]
-        left = left[np.repeat([r["cut"] > 1 for r in rows], [r["last"] - r["start"] + 1 for r in rows])[left]]
+        repeats = first_equal(windows) != np.arange(len(windows))
+        out = _marks(places[repeats]) if repeats.any() else []
+        left = np.flatnonzero(~repeats & np.repeat([r["cut"] > 1 for r in rows], [r["last"] - r["start"] + 1 for r in rows]))
         if len(left):
             kept = windows[left]
             at = np.full(len(left), LENGTH)
@@ -179,7 +178,8 @@ def _merged(blocks: DataFrame) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         windows = np.frombuffer(b"".join(table["content"].to_pylist()), dtype=np.uint8).reshape(-1, LENGTH)
         places = np.frombuffer(b"".join(table["places"].to_pylist()), dtype=_PLACE)
-        order, repeats = _sort_windows(windows, places)
+        order = np.lexsort((places["start"], places["print"], places["id"]))
+        repeats = first_equal(windows[order]) != np.arange(len(order))
         rows = _marks(places[order[repeats]]) if repeats.any() else []
         return pa.Table.from_batches([_emit(rows, _SORTED)] if rows else [], schema=_emit([(True, 0, 0, 0, 0, 0, b"", b"")], _SORTED).schema)
 
@@ -229,7 +229,8 @@ def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     often = anchors.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
     wanted = anchors.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     folder = output_path(spark, f"passages-{uuid.uuid4().hex}")
-    texts = named.select("id", "print", "text").join(wanted, "id").join(listed.where("copy").select("id", "print"), ["id", "print"], "left_anti")
+    wanted = wanted.join(listed.where("not copy").select("id", "print").distinct(), "id")
+    texts = named.select("id", "print", "text").join(wanted, ["id", "print"])
     texts.dropDuplicates(["id", "print"]).write.parquet(folder)
     texts = spark.read.parquet(folder)
 

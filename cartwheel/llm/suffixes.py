@@ -80,14 +80,16 @@ def first_equal(strings: np.ndarray) -> np.ndarray:
     wide = np.zeros((n, 8 * SHALLOW_WORDS), dtype=np.uint8)
     wide[:, : min(size, wide.shape[1])] = strings[:, : wide.shape[1]]
     order, starts = _shallow(wide.view(">u8").astype(np.uint64))
+    # Most groups turn out to be equal throughout: one comparison of neighbours shows it.
     ends = np.r_[starts[1:], n]
-    for low, high in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist(), strict=True):
-        rows = np.sort(order[low:high])
-        rest = np.ascontiguousarray(strings[rows, wide.shape[1] :])
-        if not rest.size or (rest == rest[0]).all():
-            first[rows] = rows[0]
-            continue
-        texts = [r.tobytes() for r in rest]
+    group = np.repeat(np.arange(len(starts)), ends - starts)
+    inner = np.flatnonzero(group[1:] == group[:-1]) + 1
+    tail = np.ascontiguousarray(strings[:, wide.shape[1] :])
+    differs = inner[(tail[order[inner]] != tail[order[inner - 1]]).any(axis=1)]
+    first[order] = np.minimum.reduceat(order, starts)[group]
+    for k in np.unique(group[differs]).tolist():
+        rows = np.sort(order[starts[k] : ends[k]])
+        texts = [r.tobytes() for r in tail[rows]]
         trie = _BlindTrie(texts[0], int(rows[0]))
         first[rows] = [rows[0], *(trie.insert(t, name) for t, name in zip(texts[1:], rows[1:].tolist(), strict=True))]
     return first

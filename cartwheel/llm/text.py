@@ -88,6 +88,15 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hash(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all substrings of ``size`` bytes; only their upper 32 bits are well mixed."""
+    rolled = sums[size:] - sums[:-size]
+    rolled *= _power("down", _BASE_INVERSE, len(sums))[: len(rolled)]
+    rolled ^= rolled >> np.uint64(32)
+    rolled *= _BASE
+    return rolled
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts.
