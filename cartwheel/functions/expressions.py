@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,9 +18,11 @@ def col(c: str | Column) -> Column:
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored (negative allowed)."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    day = F.lit(_MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, day)) / day).cast("int")
+    # Zone-less timestamps are subtracted as they are, so the session's time zone
+    # and its daylight-saving gaps don't matter.
+    passed = col(end).cast("timestamp_ntz") - col(start).cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), passed)
+    return (days - F.when(passed < F.make_dt_interval(days), 1).otherwise(0)).cast("int")
 
 
 def month_key(ts: str | Column) -> Column:

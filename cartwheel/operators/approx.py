@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,52 +96,29 @@ def approx_category_distinct_orders(items: DataFrame, products: DataFrame) -> Da
     return out.select("product_category_name", "total_revenue", "total_freight", "approx_order_count")
 
 
-def _id_fraction(c: str) -> F.Column:
-    """Leading 13 hex digits of an id as a fraction in [0, 1), in the ids' byte order."""
-    digits = F.conv(F.substring(F.lower(F.col(c)), 1, 13), 16, 10).cast("double")
-    return F.coalesce(digits / F.lit(float(16**13)), F.lit(0.0))
+def approx_rfm_scores(metrics: DataFrame, sample_rows: int = 100_000) -> DataFrame:
+    """RFM scores from quantile edges of a sample (no global sort).
 
-
-def _edge_positions(n: int, buckets: int = 5) -> list[int]:
-    """Rank positions p_j such that bucket >= j exactly when rank > p_j (j = 2..buckets)."""
-    return [math.ceil(((j - 1) * (n - 1) + 1) / buckets) for j in range(2, buckets + 1)]
-
-
-def approx_rfm_scores(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """RFM scores from approximate quantile edges (one aggregation, no sort).
-
-    The metrics are materialised once, as they feed a count, the sketch
-    aggregation and the scoring projection.
+    The edges come from ``sample_rows`` persons drawn by a hash of their id, so a
+    rank is off by a fraction of a per cent at any size. Frequency and monetary
+    edges are pairs of value and id, which splits ties as the exact scores do.
     """
     metrics = cut_lineage(metrics)
-    n = metrics.count()
-    keyed = metrics.withColumns(
-        {
-            "_r": F.col("recency_days").cast("double"),
-            "_f": F.col("frequency").cast("double") + _id_fraction(PERSON) * F.lit(0.999),
-            "_m": F.col("monetary").cast("double") + _id_fraction(PERSON) * F.lit(0.00999),
-        }
-    )
-    if n <= 1:
-        scored = keyed.withColumns({"r_score": F.lit(5), "f_score": F.lit(1), "m_score": F.lit(1)})
-    else:
-        pct = [p / n for p in _edge_positions(n)]
-        edges = keyed.agg(
-            *[F.percentile_approx(c, pct, accuracy).alias(f"{c}_edges") for c in ("_r", "_f", "_m")]
-        )
-        with_edges = attach_scalars(keyed, edges)
-
-        def bucket(c: str) -> F.Column:
-            above = [F.when(F.col(c) > F.col(f"{c}_edges")[i], 1).otherwise(0) for i in range(4)]
-            return (F.lit(1) + sum(above[1:], above[0])).cast("int")
-
-        scored = with_edges.withColumns(
-            {
-                "r_score": (F.lit(6) - bucket("_r")).cast("int"),
-                "f_score": bucket("_f"),
-                "m_score": bucket("_m"),
-            }
-        )
+    pair = lambda c: F.struct(F.col(c).alias("value"), F.col(PERSON).alias("id"))
+    keyed = metrics.withColumns({"_r": F.col("recency_days"), "_f": pair("frequency"), "_m": pair("monetary")})
+    sample = keyed.orderBy(F.xxhash64(PERSON), PERSON).limit(sample_rows)
+    measures = ("_r", "_f", "_m")
+    ordered = sample.agg(*[F.sort_array(F.collect_list(c)).alias(f"{c}_all") for c in measures], F.count(F.lit(1)).cast("int").alias("_n"))
+    # Bucket j starts behind the rank at which the exact quintile does.
+    place = lambda j: F.ceil((F.lit(j - 1) * (F.col("_n") - 1) + 1) / F.lit(5)).cast("int")
+    edges = ordered.select("_n", *[F.array(*[F.try_element_at(f"{c}_all", place(j)) for j in range(2, 6)]).alias(f"{c}_edges") for c in measures])
+    with_edges = attach_scalars(keyed, edges)
+
+    def bucket(c: str) -> F.Column:
+        above = [F.when((F.col("_n") > 1) & (F.col(c) > F.col(f"{c}_edges")[i]), 1).otherwise(0) for i in range(4)]
+        return (F.lit(1) + sum(above[1:], above[0])).cast("int")
+
+    scored = with_edges.withColumns({"r_score": (F.lit(6) - bucket("_r")).cast("int"), "f_score": bucket("_f"), "m_score": bucket("_m")})
     return scored.select(
         PERSON,
         "recency_days",

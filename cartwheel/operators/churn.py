@@ -16,7 +16,6 @@ may pass their own feature list and label.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +36,11 @@ PERSON = "customer_unique_id"
 FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value", "freight_ratio", "clv_proxy")
 RISK_EDGES = (0.0, 0.4, 0.7, 1.0)
 RISK_LABELS = ("Low", "Medium", "High")
-ROWS_PER_TRAINING_TASK = 1_000_000
+#: Most labelled rows that a model is fitted on; of more, a share drawn by hash.
+TRAINING_ROWS = 2_000_000
+#: Partitions of the training rows. MLlib samples rows per partition, so a fixed
+#: number keeps the model the same on every cluster.
+TRAINING_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -118,8 +121,9 @@ def train_churn_model(
     features: Sequence[str] = FEATURES,
     label: str = "churned",
     settings: BoostSettings = FULL_MODEL,
+    training_rows: int = TRAINING_ROWS,
 ) -> PipelineModel:
-    """Fit assembler + boosted trees on the training rows (nulls as 0)."""
+    """Fit assembler + boosted trees on at most about ``training_rows`` rows (nulls as 0)."""
     labels = [r[0] for r in train.select(label).distinct().collect()]  # at most two values
     if len(labels) < 2:
         raise SingleClassError(f"training rows hold one class of {label!r}")
@@ -136,10 +140,12 @@ def train_churn_model(
         seed=settings.seed,
     )
     rows = _vector_input(train, features).withColumn("_label", F.col(label).cast("double"))
-    rows = cut_lineage(rows.select("_label", *[f"_x_{c}" for c in features]))
-    # Boosting runs several small jobs per tree; about a million rows per task
-    # keeps per-task overhead low without starving large inputs of parallelism.
-    rows = rows.coalesce(max(1, math.ceil(rows.count() / ROWS_PER_TRAINING_TASK)))
+    columns = ["_label", *[f"_x_{c}" for c in features]]
+    rows = rows.select(*columns)
+    share = min(1.0, training_rows / max(1, rows.count()))
+    drawn = F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    # The same rows in the same places, whatever the partitions of the input.
+    rows = cut_lineage(rows.where(drawn).repartition(TRAINING_PARTITIONS, *columns).sortWithinPartitions(*columns))
     return Pipeline(stages=[assembler, gbt]).fit(rows)
 
 

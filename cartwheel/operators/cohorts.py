@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import month_diff, month_start, ratio, round_half_even
@@ -26,10 +26,9 @@ def cohort_retention(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     active = rows.select(*keys, PERSON, month_start("order_month").alias("month")).distinct()
-    cohorts = active.groupBy(*keys, PERSON).agg(F.min("month").alias("cohort_month"))
-    periods = active.join(cohorts, [*keys, PERSON]).withColumn(
-        "period", month_diff("cohort_month", "month")
-    )
+    # A person has at most one row per month here, so the window stays small.
+    first = F.min("month").over(Window.partitionBy(*keys, PERSON))
+    periods = active.withColumn("cohort_month", first).withColumn("period", month_diff("cohort_month", "month"))
     cells = periods.groupBy(*keys, "cohort_month", "period").agg(
         F.count(F.lit(1)).alias("customers")
     )

@@ -28,8 +28,9 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 
 def _unknown(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    # No distinct here: an aggregate below the join would keep AQE from splitting hot keys.
     keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
-    return child.join(keys.distinct(), key, "left_anti")
+    return child.join(keys, key, "left_anti")
 
 
 def raw_checks(t) -> dict[str, DataFrame]:

@@ -48,8 +48,7 @@ def unique_rank(
     spark = df.sparkSession
     if partitions is None:
         n = n_rows if n_rows is not None else df.count()
-        partitions = max(1, min(20000, -(-n // _rows_per_partition(spark))))
-        partitions = max(partitions, spark.sparkContext.defaultParallelism if n > 100_000 else 1)
+        partitions = max(1, -(-n // _rows_per_partition(spark)))
     ordered = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     fixed = cut_lineage(ordered)
     numbered = fixed.withColumn("_rank_pid", F.spark_partition_id()).withColumn(
@@ -72,17 +71,12 @@ def unique_rank(
     return ranked.drop("_rank_pid", "_rank_pos", "_rank_off")
 
 
-MAX_BROADCAST_LEVELS = 1_000_000
-
-
 def tie_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Append ``rank_col`` = 1 + number of rows with a strictly smaller ``value``.
 
     Meant for values with few distinct levels (days, counts): the histogram
-    has one row per level.  It is materialised, its size checked, and it is
-    broadcast back when it has at most ``MAX_BROADCAST_LEVELS`` rows, so a
-    value shared by a third of all rows never becomes one hot join partition;
-    a larger histogram falls back to a shuffled join with AQE skew splitting.
+    has one row per level.  It is materialised, and adaptive execution joins it
+    back by broadcast or, if it is large, by a shuffle that splits hot values.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_tie_n"))
     below = hist.withColumn(
@@ -97,10 +91,7 @@ def tie_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
             + F.lit(1)
         ).cast("long"),
     ).select(value, rank_col)
-    below = cut_lineage(below)
-    if below.count() <= MAX_BROADCAST_LEVELS:
-        below = F.broadcast(below)
-    return df.join(below, value, "left")
+    return df.join(cut_lineage(below), value, "left")
 
 
 def quintile(rank: str | Column, n: str | Column, buckets: int = 5) -> Column:

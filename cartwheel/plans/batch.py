@@ -13,6 +13,7 @@ on its own from the stored tables.  A rerun overwrites every output.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from functools import reduce
 
@@ -26,6 +27,8 @@ from cartwheel.sources.readers import Tables, read_table
 from cartwheel.sources.schemas import RAW_TABLES
 from cartwheel.sources.sinks import write_csv, write_table
 
+_log = logging.getLogger(__name__)
+
 MART_TABLES = (
     "fact_orders",
     "rfm_segments",
@@ -215,6 +218,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, out_dir: str | None
         try:
             step()
         except Exception:  # the failing step is reported, later steps are skipped
+            _log.exception("step %s failed", name)
             rows.append((name, position, "failed"))
             break
         rows.append((name, position, "ok"))

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from cartwheel.operators import churn, rfm
 from cartwheel.plans.marts import fact_from
 from cartwheel.session import cut_lineage, output_path, path_exists
-from cartwheel.sources.readers import Tables, table_path
+from cartwheel.sources.readers import Tables, detect_format, named_file, table_path
 
 MODEL_INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 
+#: Raise when features, split or training change, so that stored models are fitted anew.
+MODEL_VERSION = 2
+
 _MODELS: dict[tuple, PipelineModel] = {}
 _FRAMES: dict[tuple, DataFrame] = {}
 
@@ -59,20 +62,13 @@ def input_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, .
     A model fitted on the same files (and settings) is reused across Spark
     applications; any change to an input file gives a new fingerprint.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in tables:
-        for fmt in ("parquet", "csv"):
-            path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name, fmt))
-            fs = path.getFileSystem(conf)
-            if not fs.exists(path):
-                continue
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                st = files.next()
-                parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+        path = named_file(spark, source_dir, name) or table_path(source_dir, name, detect_format(spark, source_dir, name))
+        reader = spark.read.parquet if not path.endswith((".csv", ".csv.gz")) else spark.read.text
+        files = reader(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+    return hashlib.sha1(f"{source_dir}|{parts}".encode()).hexdigest()[:16]
 
 
 def model_for(
@@ -85,7 +81,7 @@ def model_for(
     key = _key(spark, source_dir, "model", snapshot, settings)
     if key not in _MODELS:
         tag = hashlib.sha1(
-            f"{input_fingerprint(spark, source_dir)}|{snapshot}|{settings}".encode()
+            f"{input_fingerprint(spark, source_dir)}|{snapshot}|{settings}|{churn.FEATURES}|{MODEL_VERSION}".encode()
         ).hexdigest()[:16]
         path = output_path(spark, "models", "churn_fitted", tag)
         done = output_path(spark, "models", "churn_fitted", f"{tag}.complete")

@@ -36,11 +36,11 @@ from cartwheel.streaming.jobs import latest_by_key
 INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 
 
-def _staged(spark: SparkSession, store: str, table: str, upto: int) -> DataFrame:
+def _staged(spark: SparkSession, store: str, table: str) -> DataFrame:
     path = posixpath.join(store, "raw", table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[table]).withColumn("batch_id", F.lit(0))
-    return spark.read.parquet(path).where(F.col("batch_id") <= upto)
+    return spark.read.parquet(path)
 
 
 def _latest_version(df: DataFrame, key: str) -> DataFrame:
@@ -51,6 +51,12 @@ def _latest_version(df: DataFrame, key: str) -> DataFrame:
     return latest.select(key, *[F.col("_r")[c].alias(c) for c in cols])
 
 
+def _merges(spark: SparkSession, store: str) -> int:
+    """Merges completed so far; the log is versioned by it, so batches may come in any order."""
+    path = posixpath.join(store, "_progress")
+    return spark.read.parquet(path).count() if path_exists(spark, path) else 0
+
+
 def batch_done(spark: SparkSession, store: str, batch_id: int) -> bool:
     return path_exists(spark, posixpath.join(store, "_progress", f"batch_id={batch_id}"))
 
@@ -66,7 +72,7 @@ def merge_fact_batch(spark: SparkSession, batch: dict[str, DataFrame], store: st
         conform(rows, table).write.mode("overwrite").parquet(
             posixpath.join(store, "raw", table, f"batch_id={batch_id}")
         )
-    staged = {t: _staged(spark, store, t, batch_id) for t in INPUTS}
+    staged = {t: _staged(spark, store, t) for t in INPUTS}
     now = {t: staged[t].where(F.col("batch_id") == batch_id) for t in INPUTS}
     # Orders touched by this batch: ids in any of its order tables, plus every
     # staged order of a customer whose row arrived now.  Only these orders are
@@ -110,7 +116,7 @@ def merge_fact_batch(spark: SparkSession, batch: dict[str, DataFrame], store: st
         F.lit(True).alias("_deleted"),
     )
     live.unionByName(tombstones).write.mode("overwrite").parquet(
-        posixpath.join(store, "fact_log", f"batch_id={batch_id}")
+        posixpath.join(store, "fact_log", f"batch_id={_merges(spark, store) + 1}")
     )
     spark.createDataFrame([(batch_id,)], "merged int").write.mode("overwrite").parquet(
         posixpath.join(store, "_progress", f"batch_id={batch_id}")

@@ -18,6 +18,10 @@ from cartwheel.session import path_exists
 from cartwheel.sources.schemas import RAW_TABLES, REQUIRED, SCHEMAS
 
 
+#: Tables whose quoted fields may span lines.
+MULTI_LINE = frozenset({"order_reviews"})
+
+
 class MissingColumnError(ValueError):
     """A required input column is absent."""
 
@@ -51,21 +55,27 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def _csv_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
     header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
     declared = {f.name: f.dataType for f in SCHEMAS.get(name, T.StructType([])).fields}
-    return T.StructType([T.StructField(c, declared.get(c, T.StringType()), True) for c in header])
+    # Timestamps are read as text and cast, which takes every ISO form.
+    as_text = (T.TimestampNTZType, T.TimestampType)
+    kind = lambda c: T.StringType() if isinstance(declared.get(c), as_text) else declared.get(c, T.StringType())
+    return T.StructType([T.StructField(c, kind(c), True) for c in header])
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Header CSV with RFC 4180 quoting; quoted fields may span lines."""
+    """Header CSV with RFC 4180 quoting.
+
+    Only tables with free text (``MULTI_LINE``) may have line breaks within a
+    field; the files of all others are split between tasks.
+    """
     schema = _csv_schema(spark, path, name)
     df = (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", name in MULTI_LINE)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss][ HH:mm][ HH][.SSSSSS]")
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)
@@ -73,24 +83,38 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(df, name)
 
 
+def named_file(spark: SparkSession, source_dir: str, name: str) -> str | None:
+    """Path of a table whose file has a name of its own.
+
+    The setting ``spark.cartwheel.file.<table>`` gives the file's name within the
+    source folder, such as ``market_orders_dataset.csv`` for ``shop_orders``.
+    """
+    file = spark.conf.get(f"spark.cartwheel.file.{name}", None)
+    return posixpath.join(source_dir.rstrip("/"), file) if file else None
+
+
 def detect_format(spark: SparkSession, source_dir: str, name: str) -> str:
     """``parquet`` if ``<name>.parquet`` exists in the folder, else ``csv``."""
     return "parquet" if path_exists(spark, table_path(source_dir, name, "parquet")) else "csv"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one input table ``<source_dir>/<name>.<fmt>`` with its declared schema.
 
     ``fmt=None`` picks Parquet when present and header CSV otherwise.
     """
-    fmt = fmt or detect_format(spark, source_dir, name)
-    path = table_path(source_dir, name, fmt)
+    path = named_file(spark, source_dir, name)
+    if path:
+        fmt = "csv" if path.endswith((".csv", ".csv.gz")) else "parquet"
+    else:
+        fmt = fmt or detect_format(spark, source_dir, name)
+        path = table_path(source_dir, name, fmt)
     if fmt == "csv":
         return read_csv_table(spark, path, name)
     return conform(spark.read.parquet(path), name)
 
 
-def read_raw(spark: SparkSession, source_dir: str, fmt: str | None = "parquet") -> dict[str, DataFrame]:
+def read_raw(spark: SparkSession, source_dir: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """The seven raw inputs keyed by table name."""
     return {name: read_table(spark, source_dir, name, fmt) for name in RAW_TABLES}
 
@@ -98,7 +122,7 @@ def read_raw(spark: SparkSession, source_dir: str, fmt: str | None = "parquet")
 class Tables:
     """Lazy, cached access to the inputs of one source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt

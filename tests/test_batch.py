@@ -12,7 +12,7 @@ from cartwheel.operators import duckdb_sql as sql
 from cartwheel.plans import batch, marts, monitoring
 from cartwheel.sources.readers import MissingColumnError, read_table
 
-from conftest import assert_same_rows, compare_with_sql, data_dir
+from marketplace_data import assert_same_rows, compare_with_sql, data_dir
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

@@ -14,7 +14,7 @@ from cartwheel.operators import churn
 from cartwheel.operators import duckdb_sql as sql
 from cartwheel.plans import churn as jobs
 
-from conftest import compare_with_sql, data_dir
+from marketplace_data import compare_with_sql, data_dir
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

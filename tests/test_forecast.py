@@ -12,7 +12,7 @@ from cartwheel.operators import duckdb_sql as sql
 from cartwheel.operators import forecast
 from cartwheel.plans import forecasting
 
-from conftest import compare_with_sql, data_dir
+from marketplace_data import compare_with_sql, data_dir
 
 
 def _month(i: int) -> dt.date:

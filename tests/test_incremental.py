@@ -11,7 +11,7 @@ from cartwheel.operators.fact import FACT_COLUMNS, build_fact_orders
 from cartwheel.plans.incremental import INPUTS, current_fact, merge_batches, merge_fact_batch
 from cartwheel.sources.readers import read_table
 
-from conftest import assert_same_rows, data_dir, rows_of_spark
+from marketplace_data import assert_same_rows, data_dir, rows_of_spark
 
 
 def _split(spark, src, n, salt):

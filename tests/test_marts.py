@@ -7,7 +7,7 @@ import pytest
 from cartwheel.operators import duckdb_sql as sql
 from cartwheel.plans import marts
 
-from conftest import compare_with_sql, data_dir
+from marketplace_data import compare_with_sql, data_dir
 
 CASES = [
     ("order_item_rollup", marts.order_item_rollup, sql.ORDER_ITEM_ROLLUP_SQL),

@@ -11,7 +11,7 @@ from cartwheel.operators.profitability import FREIGHT_MULTIPLIERS
 from cartwheel.plans import churn, forecasting, marts, monitoring
 from cartwheel.sources.readers import read_table
 
-from conftest import data_dir
+from marketplace_data import data_dir
 
 
 def _plan(df) -> str:

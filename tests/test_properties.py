@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import round_half_even
 from cartwheel.plans import marts
 
-from conftest import data_dir
+from marketplace_data import data_dir
 
 
 def quintile(k: int, n: int) -> int:

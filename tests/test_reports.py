@@ -8,7 +8,7 @@ from cartwheel.functions import expressions as X
 from cartwheel.operators import duckdb_sql as sql
 from cartwheel.plans import reports
 
-from conftest import compare_with_sql, data_dir
+from marketplace_data import compare_with_sql, data_dir
 
 CASES = [
     ("overview_kpis", reports.overview_kpis, sql.OVERVIEW_KPIS_SQL),

@@ -14,7 +14,7 @@ from cartwheel.operators import rollups
 from cartwheel.sources.readers import read_table
 from cartwheel.streaming import jobs
 
-from conftest import data_dir
+from marketplace_data import data_dir
 
 STATUSES = jobs.ORDER_STATUSES
 
