@@ -209,6 +209,12 @@ def _cut(texts: DataFrame) -> DataFrame:
     return texts.select("id", "print", "text", "windows").mapInArrow(run, _RESULT)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as stored at ``path``: like a checkpoint, but compressed, as they carry text."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All documents and the changed ones.
 
@@ -231,12 +237,11 @@ def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     folder = output_path(spark, f"passages-{uuid.uuid4().hex}")
     wanted = wanted.join(listed.where("not copy").select("id", "print").distinct(), "id")
     texts = named.select("id", "print", "text").join(wanted, ["id", "print"])
-    texts.dropDuplicates(["id", "print"]).write.parquet(folder)
-    texts = spark.read.parquet(folder)
+    texts = _written(texts.dropDuplicates(["id", "print"]), f"{folder}/texts")
 
     runs = _repeated_runs(texts)
     place = F.struct("id", "print", "start", "last", "content")
-    kinds = cut_lineage(runs.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.count("*").alias("held")))
+    kinds = _written(runs.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.count("*").alias("held")), f"{folder}/runs")
     again = runs.drop("content").join(kinds.where("held > 1").select("anchor", "whole", F.struct("first.id", "first.print", "first.start").alias("first")), ["anchor", "whole"])
     again = again.where(F.struct("id", "print", "start") != F.col("first")).select("id", "print", "start", "last")
 
