@@ -33,6 +33,8 @@ LENGTH = 100
 ANCHOR = 32
 #: Runs that are sorted together.
 BLOCK_RUNS = 4096
+#: Bytes of text in a bucket of the stored texts.
+BUCKET_BYTES = 256 << 20
 
 _LAST = (1 << 63) - 1
 _LOW = np.uint64(0xFFFFFFFF)
@@ -82,11 +84,11 @@ def _anchors(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "anchor long, id long")
 
 
-_RUNS = "anchor long, whole long, id long, print long, start long, last long, content binary"
+_RUNS = "anchor long, whole long, id long, print long, start long, last long"
 
 
 def _repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs whose anchor is in the text's ``anchors``, with a hash of the whole run and its bytes."""
+    """Runs whose anchor is in the text's ``anchors``, with a hash of the whole run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +100,34 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
                 repeated = np.isin(hashes, own.flatten().to_numpy())
                 text, first, last, anchor, hashes = (x[repeated] for x in (text, first, last, anchor, hashes))
                 whole = span_hash(sums, first, last + LENGTH) * np.uint64(1021) + (anchor - first).astype(np.uint64)
-                raw = data.tobytes()
-                content = [raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
                 begin = offsets[text]
                 columns = [hashes, whole.view(np.int64), ids[row + text], prints[row + text], first - begin, last - begin]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())], [f.split(" ")[0] for f in _RUNS.split(", ")])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [f.split(" ")[0] for f in _RUNS.split(", ")])
 
     return texts.select("id", "print", "anchors", "text").mapInArrow(run, _RUNS)
 
 
+_BLOCKS = "id long, print long, start long, last long, cut long, block long, content binary"
+
+
+def _with_bytes(texts: DataFrame) -> DataFrame:
+    """A row for every run in the text's ``runs``, with its bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, prints, runs = batch.column("id").to_numpy(), batch.column("print").to_numpy(), batch.column("runs")
+            for row, data, offsets in slices(batch.column("text")):
+                own = runs.slice(row, len(offsets) - 1)
+                text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                start, last, cut, block = (f.to_numpy() for f in own.flatten().flatten())
+                raw, begin = data.tobytes(), offsets[text]
+                content = [raw[a : b + LENGTH] for a, b in zip((begin + start).tolist(), (begin + last).tolist(), strict=True)]
+                columns = [ids[row + text], prints[row + text], start, last, cut, block]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())], [f.split(" ")[0] for f in _BLOCKS.split(", ")])
+
+    return texts.select("id", "print", "runs", "text").mapInArrow(run, _BLOCKS)
+
+
 _SORTED = "repeats boolean, id long, print long, start long, last long, part long, content binary, places binary"
 _PLACE = np.dtype([("id", "<i8"), ("print", "<i8"), ("start", "<i8")])
 
@@ -210,11 +231,21 @@ def _cut(texts: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` as stored at ``path``: like a checkpoint, but compressed, as they carry text."""
+    """``rows`` as stored at ``path``: like a checkpoint, but compressed."""
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
+def _bucketed(texts: DataFrame, path: str, buckets: int) -> DataFrame:
+    """``texts``, already dealt by id and print, stored so that joins on these don't move them again."""
+    spark, name = texts.sparkSession, f"passages_{uuid.uuid4().hex}"
+    texts.write.option("compression", "zstd").option("path", path).bucketBy(buckets, "id", "print").saveAsTable(name)
+    stored = spark.table(name)
+    # The files stay; only their entry in the catalog goes.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All documents and the changed ones.
 
@@ -236,20 +267,23 @@ def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     wanted = anchors.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     folder = output_path(spark, f"passages-{uuid.uuid4().hex}")
     wanted = wanted.join(listed.where("not copy").select("id", "print").distinct(), "id")
-    texts = named.select("id", "print", "text").join(wanted, ["id", "print"])
-    texts = _written(texts.dropDuplicates(["id", "print"]), f"{folder}/texts")
+    # With fewer buckets than shuffle partitions, Spark would deal the texts anew.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(parts, (rows.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES)
+    texts = named.select("id", "print", "text").repartition(buckets, "id", "print").join(wanted, ["id", "print"])
+    texts = _bucketed(texts.dropDuplicates(["id", "print"]), f"{folder}/texts", buckets)
 
-    runs = _repeated_runs(texts)
-    place = F.struct("id", "print", "start", "last", "content")
+    runs = _repeated_runs(spark.read.schema(texts.schema).parquet(f"{folder}/texts"))
+    place = F.struct("id", "print", "start", "last")
     kinds = _written(runs.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.count("*").alias("held")), f"{folder}/runs")
-    again = runs.drop("content").join(kinds.where("held > 1").select("anchor", "whole", F.struct("first.id", "first.print", "first.start").alias("first")), ["anchor", "whole"])
+    again = runs.join(kinds.where("held > 1").select("anchor", "whole", F.struct("first.id", "first.print", "first.start").alias("first")), ["anchor", "whole"])
     again = again.where(F.struct("id", "print", "start") != F.col("first")).select("id", "print", "start", "last")
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     cut = F.ceil(F.col("kinds") / BLOCK_RUNS)
     open_ = kinds.join(several.select("anchor", cut.alias("cut")), "anchor").select("first.*", "cut", F.xxhash64("anchor", F.pmod(F.xxhash64("whole"), "cut")).alias("block"))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = cut_lineage(_sorted_blocks(open_, parts))
+    open_ = open_.groupBy("id", "print").agg(F.collect_list(F.struct("start", "last", "cut", "block")).alias("runs"))
+    blocks = cut_lineage(_sorted_blocks(_with_bytes(texts.join(open_, ["id", "print"])), parts))
     ends = blocks.where("repeats").unionByName(_merged(blocks)).select("id", "print", "start", "last")
 
     windows = again.unionByName(ends).groupBy("id", "print").agg(F.collect_list(F.struct("start", "last")).alias("windows"))
