@@ -5,7 +5,7 @@ where it stands in the templates. A hit votes for its *diagonal*, the text
 position minus the template position: an unbroken copy of a template puts all
 its votes on one diagonal, and inserted or missing words move the rest of it to
 a neighbouring one. Diagonals of one template that lie close together are merged
-and verified by the share of the template they cover.
+and verified by the share of the template's runs that they cover.
 
 Short phrases count only where they stand word for word.
 """
@@ -106,14 +106,16 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     grams = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "row_id long, doc_id long, n_words long, place long, gram long")
     templates = spark.createDataFrame(_templates(phrases, notices), "gram long, template int, at long, label string, phrase boolean, runs long")
     hits = grams.join(F.broadcast(templates), "gram", "left").where("template is not null or place < 0")
-    diagonals = hits.groupBy("row_id", "doc_id", "n_words", "template", "label", "phrase", "runs", F.when(F.col("place") >= 0, F.col("place") - F.col("at")).alias("diagonal")).agg(F.count("template").alias("votes"))
     near = Window.partitionBy("row_id", "template").orderBy("diagonal")
+    apart = F.when(F.col("phrase"), 0).otherwise(NEIGHBOURS)
     spans = (
-        diagonals.withColumn("step", F.when(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(near) > NEIGHBOURS), 1).otherwise(0))
+        hits.withColumn("diagonal", F.when(F.col("place") >= 0, F.col("place") - F.col("at")))
+        .withColumn("step", F.when(F.col("diagonal") - F.lag("diagonal").over(near) > apart, 1).otherwise(0))
         .withColumn("group", F.sum("step").over(near))
         .groupBy("row_id", "doc_id", "n_words", "template", "label", "phrase", "runs", "group")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        # A run of the template counts once, however often the text repeats it.
+        .agg(F.count_distinct("at").alias("covered"), F.min("diagonal").alias("start"))
+        .withColumn("share", F.col("covered") / F.col("runs"))
         .withColumn("found", F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(COVERAGE))
     )
     base = F.col("phrase") & F.col("found")

@@ -66,6 +66,15 @@ def test_licences_by_phrase_and_by_edited_notice(spark):
     ]
 
 
+def test_a_repeated_part_of_a_notice_is_no_notice(spark):
+    # Made-up photo credits.
+    credits = " ".join(f"Creative Commons Attribution {name}" for name in "ann bob cem dee eli fay gus hal".split())
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "cc-by-nc")
+    docs = spark.createDataFrame([(0, credits), (1, f"{credits} {notice}")], "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan(docs).collect()}
+    assert found == {0: ("", 1 / 12), 1: ("cc-by-nc", 1.0)}
+
+
 def test_quality_models_tell_junk_from_text(spark):
     syllables = ["an", "the", "tion", "ou", "re", "ing", "st", "ble", "or", "ea"]
     word = lambda: "".join(DRAW.choice(syllables) for _ in range(DRAW.randrange(1, 4)))
