@@ -18,6 +18,7 @@ searched in full, in blocks of bounded size, for any link between these groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
 from cartwheel.llm.text import mix, shingles, slices, words
-from cartwheel.session import cut_lineage
+from cartwheel.session import cut_lineage, output_path
 
 REGISTERS = 128
 #: Registers in a band. Two documents as similar as 0.8 share one of the 32 bands
@@ -266,9 +267,23 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each near-duplicate group, with all columns.
+    """One row of each near-duplicate group, with all columns.
 
-    Rows that repeat an id are reduced to one; rows without an id stay.
+    Every row counts by itself, whether or not its id is missing or repeated. The
+    one with the smallest id stays. Rows without words are copies only if they
+    share id and text.
     """
-    dropped = groups(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs.doc_id == F.col("_dropped"), "left_anti")
+    spark, row = docs.sparkSession, "_row"
+    while row in docs.columns:
+        row += "_"
+    # Row numbers hold only for stored rows: computed again, rows may come in another order.
+    path = output_path(spark, f"documents-{uuid.uuid4().hex}")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+
+    found = groups(stored.select(F.col(row).alias("doc_id"), "text"), words, percent).withColumnRenamed("doc_id", row)
+    named = stored.select(row, F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("print"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("id", "print"))
+    order = F.struct(F.col("id").isNull(), "id", "print", row)
+    first = found.join(named, row).groupBy(F.when(F.col("n_shingles") > 0, F.col("component_id")), wordless).agg(F.min(order).alias("first"))
+    return stored.join(first.select(F.col(f"first.{row}").alias(row)), row, "left_semi").select(*docs.columns)

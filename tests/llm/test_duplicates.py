@@ -48,6 +48,17 @@ def test_groups_equal_all_pairs(spark, rows, size):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(k, len(s), group[k], group[k] == k) for k, s in sets.items()}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    # Made-up texts; ids are repeated or missing.
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, f"{one} x"), (2, two), (None, three), (None, three), (None, f"{three} x"), (None, four), (3, four), (4, ""), (4, ""), (5, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, _row string")
+    kept = near_duplicates.keep_one(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, (r.text or "").removesuffix(" x")) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, one), (2, two), (None, three), (3, four), (4, ""), (5, ""), (None, "")], key=str)
+
+
 def test_removed_bytes_equal_brute_force(spark, rows):
     seen, want = set(), {}
     for key, text in dict(rows).items():
