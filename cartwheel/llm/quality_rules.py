@@ -35,8 +35,10 @@ RULES = {
     "capitals": ("n_capitals > 0.5 * word_chars", "n_capitals <= 0.2 * word_chars"),
 }
 
-#: Rules are written so as to blame at most this share of good documents.
-MOST_FALSE_BLAME = 0.004
+#: Share of good documents that a rule is expected to blame.
+FALSE_BLAME = 0.002
+#: Share of all documents that a rule is expected to blame rightly, at most.
+JUNK = 0.1
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters", "n_capitals")
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -114,24 +116,25 @@ def votes(counts: str) -> Column:
 def posterior(counts: dict[str, int], steps: int = 200) -> dict[str, float]:
     """Probability of being good for every combination of votes, by expectation-maximisation.
 
-    Starts from the guess that documents with a bad vote are bad. A rule's
-    estimated rate of blaming good documents stays below
-    :data:`MOST_FALSE_BLAME`, so that a kind of junk that only one rule sees is
-    not taken for good text. Every rate carries a weak prior, which settles what
-    the votes leave open. Combinations that never occur are included.
+    Starts from the guess that documents with a bad vote are bad. Votes alone
+    can't tell junk that only one rule sees from good text of a kind that this
+    rule misjudges, so each rule's rate of blaming good documents has a strong
+    prior: it is low for rules that blame few documents, and what a rule blames
+    beyond :data:`JUNK` is expected to be good. The rates for bad documents have a
+    weak prior. Combinations that never occur are included.
     """
     n_rules = len(RULES)
     patterns = ["".join(p) for p in product("bg-", repeat=n_rules)]
     weight = np.array([counts.get(p, 0) for p in patterns], dtype=float)
     bad, good = (np.array([[v == kind for v in p] for p in patterns], dtype=float) for kind in "bg")
     probability = np.where(bad.any(axis=1), 0.05, 0.95)
-    strength = max(1.0, 0.01 * weight.sum())
+    total = max(1.0, weight.sum())
+    blame = weight @ bad / np.maximum(1.0, weight @ (bad + good))
+    expected = np.clip((blame - JUNK) / (1 - JUNK), FALSE_BLAME, 1 - FALSE_BLAME)
     for _ in range(steps):
         log_odds = np.zeros(len(patterns))
-        for share, sign, prior in ((weight * probability, 1, 0.002), (weight * (1 - probability), -1, 0.3)):
+        for share, sign, prior, strength in ((weight * probability, 1, expected, 10 * total), (weight * (1 - probability), -1, 0.3, max(1.0, 0.01 * total))):
             blamed = (share @ bad + strength * prior) / (share @ (bad + good) + strength)
-            if sign > 0:
-                blamed = np.minimum(blamed, MOST_FALSE_BLAME)
             log_odds += sign * (np.log((share.sum() + 1) / (weight.sum() + 2)) + bad @ np.log(blamed) + good @ np.log(1 - blamed))
         updated = 1 / (1 + np.exp(-log_odds))
         if np.abs(updated - probability).max() < 1e-9:

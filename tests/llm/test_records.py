@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from cartwheel.llm import chat, licenses, neighbours, quality_classifier, quality_rules, warc
 
 DRAW = random.Random(2)
@@ -89,3 +91,16 @@ def test_quality_models_tell_junk_from_text(spark):
     kept = {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()}
     assert all(kept[k] == (k < 300) for k in range(360)) and not kept[None]
     assert quality_rules.keep_good(docs).columns == docs.columns and quality_rules.keep_good(docs).count() == 300
+
+
+@pytest.mark.parametrize("share", [5, 10, 20, 33, 50])
+def test_a_source_that_fails_one_rule_only_is_kept(share):
+    # Made-up votes: clean text, a source such as code, and junk with four bad votes.
+    junk = ["bbbbggg", "gbbbbgg", "ggbbbbg", "gggbbbb"]
+    found = quality_rules.posterior({"ggggggg": 100 * (95 - share), "ggbgggg": 100 * share} | dict.fromkeys(junk, 125))
+    assert found["ggggggg"] > 0.9 and found["ggbgggg"] > 0.9 and all(found[j] < 0.1 for j in junk)
+
+
+def test_rules_that_blame_every_document_or_none():
+    assert quality_rules.posterior({"ggbgggg": 100})["ggbgggg"] > 0.9
+    assert all(0 <= p <= 1 for p in quality_rules.posterior({}).values())
