@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.suffixes import first_equal
@@ -33,6 +33,8 @@ LENGTH = 100
 ANCHOR = 32
 #: Runs that are sorted together.
 BLOCK_RUNS = 4096
+#: Windows that are merged together, on average.
+MERGE_WINDOWS = 1 << 18
 #: Bytes of text in a bucket of the stored texts.
 BUCKET_BYTES = 256 << 20
 
@@ -71,17 +73,22 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.searchsorted(offsets, first, side="right") - 1, first, ends, (value[first] & _LOW).astype(np.int64), sums
 
 
+def _document() -> Column:
+    """One number for id and text. Documents that share it by chance only look for each other's anchors too."""
+    return F.xxhash64("id", "print")
+
+
 def _anchors(docs: DataFrame) -> DataFrame:
-    """``anchor, id`` of every run."""
+    """``anchor`` of every run, and the ``document`` it is in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            documents = batch.column("document").to_numpy()
             for row, data, offsets in slices(batch.column("text")):
                 text, _, _, anchor, sums = _runs(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(span_hash(sums, anchor, anchor + ANCHOR).view(np.int64)), pa.array(ids[row + text])], ["anchor", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(span_hash(sums, anchor, anchor + ANCHOR).view(np.int64)), pa.array(documents[row + text])], ["anchor", "document"])
 
-    return docs.select("id", "text").mapInArrow(run, "anchor long, id long")
+    return docs.select(_document().alias("document"), "text").mapInArrow(run, "anchor long, document long")
 
 
 _RUNS = "anchor long, whole long, id long, print long, start long, last long"
@@ -172,9 +179,9 @@ def _sorted_blocks(runs: DataFrame, parts: int) -> DataFrame:
             at = np.full(len(left), LENGTH)
             starts = np.arange(len(left)) * LENGTH
             part = span_hash(prefix_hash(kept.ravel()), starts, starts + at) % np.uint64(parts)
-            for p in np.unique(part).tolist():
-                own = part == p
-                out.append((False, 0, 0, 0, 0, int(p), kept[own].tobytes(), places[left[own]].tobytes()))
+            order = np.argsort(part, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                out.append((False, 0, 0, 0, 0, int(part[own[0]]), kept[own].tobytes(), places[left[own]].tobytes()))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,12 +271,11 @@ def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     anchors = _anchors(named)
     often = anchors.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
-    wanted = anchors.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = anchors.join(often, "anchor").groupBy("document").agg(F.collect_set("anchor").alias("anchors"))
     folder = output_path(spark, f"passages-{uuid.uuid4().hex}")
-    wanted = wanted.join(listed.where("not copy").select("id", "print").distinct(), "id")
+    wanted = wanted.join(listed.where("not copy").select("id", "print").distinct().withColumn("document", _document()), "document").drop("document")
     # With fewer buckets than shuffle partitions, Spark would deal the texts anew.
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets = max(parts, (rows.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES)
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), (rows.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES)
     texts = named.select("id", "print", "text").repartition(buckets, "id", "print").join(wanted, ["id", "print"])
     texts = _bucketed(texts.dropDuplicates(["id", "print"]), f"{folder}/texts", buckets)
 
@@ -283,6 +289,9 @@ def find(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     cut = F.ceil(F.col("kinds") / BLOCK_RUNS)
     open_ = kinds.join(several.select("anchor", cut.alias("cut")), "anchor").select("first.*", "cut", F.xxhash64("anchor", F.pmod(F.xxhash64("whole"), "cut")).alias("block"))
     open_ = open_.groupBy("id", "print").agg(F.collect_list(F.struct("start", "last", "cut", "block")).alias("runs"))
+    # Only anchors with several blocks have windows to merge.
+    merged = kinds.join(several.where(F.col("kinds") > BLOCK_RUNS).select("anchor"), "anchor")
+    parts = 1 + (merged.agg(F.sum(F.expr("first.last - first.start + 1"))).first()[0] or 0) // MERGE_WINDOWS
     blocks = cut_lineage(_sorted_blocks(_with_bytes(texts.join(open_, ["id", "print"])), parts))
     ends = blocks.where("repeats").unionByName(_merged(blocks)).select("id", "print", "start", "last")
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.llm import near_duplicates, repeated_passages
 
@@ -83,6 +84,38 @@ def test_large_groups_are_merged_over_blocks(spark, rows, monkeypatch):
     assert {tuple(r) for r in repeated_passages.report(docs).collect()} == whole
 
 
+def test_texts_without_ids_look_for_their_own_anchors_only(spark, monkeypatch):
+    # Made-up texts: each shares a passage with one other, and none has an id.
+    passages = [" ".join(DRAW.choice(WORDS) for _ in range(60)) for _ in range(30)]
+    docs = spark.createDataFrame([(None, f"{end} {p}") for p in passages for end in "xy"], "doc_id long, text string")
+    held, original = [], repeated_passages._repeated_runs
+
+    def watched(texts):
+        held.extend(r.n for r in texts.selectExpr("size(anchors) n").collect())
+        return original(texts)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_runs", watched)
+    found = repeated_passages.report(docs).collect()
+    assert len(held) == 60 and max(held) < 30
+    assert sum(r.n_removed > 0 for r in found) == 30
+
+
+def test_merge_parts_follow_the_windows(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {tuple(r) for r in repeated_passages.report(docs).collect()}
+    sizes, original = [], repeated_passages._merged
+
+    def watched(blocks):
+        sizes.extend(r.n for r in blocks.where("not repeats").groupBy("part").agg(F.expr("sum(length(places)) div 24 n")).collect())
+        return original(blocks)
+
+    monkeypatch.setattr(repeated_passages, "_merged", watched)
+    monkeypatch.setattr(repeated_passages, "BLOCK_RUNS", 2)
+    monkeypatch.setattr(repeated_passages, "MERGE_WINDOWS", 20)
+    assert {tuple(r) for r in repeated_passages.report(docs).collect()} == whole
+    assert len(sizes) > 8 and max(sizes) < 100
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.groups(docs).count() == repeated_passages.report(docs).count() == 0
