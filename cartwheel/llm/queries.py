@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, licenses, near_duplicates, neighbours, packing, quality_classifier, quality_rules, repeated_passages, warc
+from cartwheel.llm import bpe, licenses, main_text, near_duplicates, neighbours, packing, quality_classifier, quality_rules, repeated_passages, warc
 from cartwheel.session import output_path
 
 
@@ -74,3 +74,8 @@ def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFram
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     return near_duplicates.groups(_table(spark, folder, "documents"), words=4)
+
+
+def main_texts_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every page."""
+    return main_text.extract(_table(spark, folder, "pages"))
