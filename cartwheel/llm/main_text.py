@@ -46,6 +46,8 @@ _NAMED = re.compile(r"""(?<![^\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: How many elements around a block get points, and the least share of the best one's points for a sibling.
 REACH, SIBLING_SHARE = 5, 0.2
+#: Elements that pages use for their article, and how many times their points count.
+NAMED, NAMED_WORTH = _WORDS("article main"), 3
 
 
 def _beside(tag: str, rest: str, around: set[str]) -> bool:
@@ -159,16 +161,16 @@ def main_text(page: str) -> str:
         size[tree.parents[k]] += size[k]
         linked[tree.parents[k]] += linked[k]
     prose = [1 - linked[k] / size[k] if size[k] else 0.0 for k in range(n)]
-    score = [p * share for p, share in zip(points, prose, strict=True)]
+    score = [p * share * (NAMED_WORTH if tag in NAMED else 1) for p, share, tag in zip(points, prose, tree.tags, strict=True)]
     best = max(range(n), key=lambda k: (score[k], -k))
     inside = best
     while inside > 0:
         inside = tree.parents[inside]
-        if tree.tags[inside] in ("article", "main"):
+        if tree.tags[inside] in NAMED:
             best = inside
     kept = [False] * n
     for k in range(n):
-        beside = k and tree.parents[k] == tree.parents[best] and tree.tags[best] != "article" and prose[k] > 0.5
+        beside = k and tree.parents[k] == tree.parents[best] and tree.tags[best] not in NAMED and prose[k] > 0.5
         text_like = tree.tags[k] in ("p", "pre", "blockquote", "table", "ul", "ol", "dl", "figure") or tree.tags[k][:1] == "h"
         kept[k] = k == best or (k > 0 and kept[tree.parents[k]]) or bool(beside and (text_like or score[k] >= SIBLING_SHARE * score[best]))
     out, gap = [], False
