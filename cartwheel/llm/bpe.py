@@ -32,7 +32,7 @@ import pyarrow.fs as pafs
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm.text import mix, running_hash, slices, span_hash
+from cartwheel.llm.text import lean, prefix_hash, slices, span_hash
 
 #: Longest piece of unsplit text that is merged in one go.
 LEAF_BYTES = 64
@@ -88,7 +88,6 @@ class ByteBPE:
         self._pair_ranks = order.astype(np.int64)
         self._merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         self._classes = _code_point_classes()
-        self._codes = mix(np.arange(1, 0x110001, dtype=np.uint64))
         self._special_pattern = re.compile("|".join(map(re.escape, self.special)).encode()) if self.special else None
         self._known = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
         self._known_ids = np.zeros((1 << _SLOT_BITS, _WIDTH), dtype=np.int32)
@@ -246,7 +245,7 @@ class ByteBPE:
         bounds = np.searchsorted(leading, offsets)
         starts = self._pre_tokens(points, bounds)
         ends = np.r_[starts[1:], len(points)]
-        hashes = self._hashes(points, starts, ends)
+        hashes = span_hash(prefix_hash(data), byte_at[starts], byte_at[ends])
         slot = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
         missing = np.flatnonzero(self._known[slot] != hashes)
         count = self._known_count[slot].astype(np.int64)
@@ -293,9 +292,6 @@ class ByteBPE:
             table[k, : min(_WIDTH, sizes[k])] = large[k][:_WIDTH]
         return table, sizes, large
 
-    def _hashes(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return span_hash(running_hash(self._codes[points]), starts, ends)
-
     def decode(self, ids: np.ndarray) -> str:
         """The ids' text; bytes that are no valid UTF-8 become U+FFFD."""
         return self._text(ids).decode("utf-8", errors="replace")
@@ -333,7 +329,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists], ["doc_id", "ids"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(lean(run), "doc_id long, ids array<int>")
 
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -346,7 +342,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
             texts = [None if ids is None else bpe.decode(np.asarray(ids, dtype=np.int64)) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(lean(run), "doc_id long, text string")
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -377,4 +373,4 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(lean(run), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

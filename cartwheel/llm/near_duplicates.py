@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
-from cartwheel.llm.text import mix, shingles, slices, words
+from cartwheel.llm.text import lean, mix, shingles, slices, words
 from cartwheel.session import cut_lineage, output_path
 
 REGISTERS = 128
@@ -39,8 +39,8 @@ _SCALE, _RATE, _TOP = 1.001, 20.0, 65535
 #: Candidates are dropped if the threshold is less likely than the best
 #: similarity by this difference of log-likelihoods.
 DOUBT = 12.0
-#: Documents of a bucket that are searched together; larger buckets are cut up.
-BLOCK_ROWS = 1024
+#: Documents, and shingles, of a bucket that are searched together; larger buckets are cut up.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Rounds of comparing a bucket's documents with one of them.
 HUB_ROUNDS = 2
 
@@ -109,7 +109,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                     ["doc_id", "n_shingles", "print_a", "print_b", "sketch"],
                 )
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, print_a long, print_b long, sketch binary")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(lean(run), "doc_id long, n_shingles long, print_a long, print_b long, sketch binary")
 
 
 def _buckets(sketches: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _buckets(sketches: DataFrame) -> DataFrame:
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
             yield pa.RecordBatch.from_arrays([pa.array(value.ravel().view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), bands))], ["bucket", "id"])
 
-    return sketches.select("id", "sketch").mapInArrow(run, "bucket long, id long")
+    return sketches.select("id", "sketch").mapInArrow(lean(run), "bucket long, id long")
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -141,7 +141,7 @@ def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
     side = lambda x: sketches.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
     sized = both.where(F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b") - 1e-6)
-    return sized.mapInArrow(run, "a long, b long, similarity double")
+    return sized.mapInArrow(lean(run), "a long, b long, similarity double")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
     side = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(lean(run), "a long, b long")
 
 
 def _link_block(ids: list[int], held: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -178,9 +178,11 @@ def _link_block(ids: list[int], held: list[int], sets: list[np.ndarray], percent
         if (group == group[k]).all():
             continue
         own = code[starts[k] : starts[k + 1]]
-        count = bounds[own + 1] - bounds[own]
-        place = np.repeat(bounds[own] - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-        common = np.bincount(posted[place], minlength=len(sets))
+        common = np.zeros(len(sets), dtype=np.int64)
+        for part in np.split(own, range(BLOCK_ROWS, len(own), BLOCK_ROWS)):
+            count = bounds[part + 1] - bounds[part]
+            place = np.repeat(bounds[part] - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
+            common += np.bincount(posted[place], minlength=len(sets))
         for other in np.flatnonzero(100 * common >= percent * (sizes + sizes[k] - common)).tolist():
             if group[other] != group[k]:
                 links.append((ids[k], ids[other]))
@@ -191,12 +193,12 @@ def _link_block(ids: list[int], held: list[int], sets: list[np.ndarray], percent
 def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` between components that still share a bucket.
 
-    ``placed`` has ``bucket, id, component``. Buckets with equal members are
+    ``placed`` has ``bucket, id, n_shingles, component``. Buckets with equal members are
     searched once.
     """
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-    once = mixed.where("low < high").groupBy("held", "who").agg(F.min("bucket").alias("bucket"))
-    cut = F.ceil(F.col("held") / BLOCK_ROWS).cast("int")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held"), F.sum("n_shingles").alias("shingles"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+    once = mixed.where("low < high").groupBy("held", "shingles", "who").agg(F.min("bucket").alias("bucket"))
+    cut = F.ceil(F.greatest(F.col("held") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     rows = placed.join(once.select("bucket", cut.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     # Every two blocks of a bucket meet in one place.
     met = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -206,7 +208,7 @@ def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
         block, ids, held, sets = None, [], [], []
         for batch in batches:
             links: list[tuple[int, int]] = []
-            own = [s for _, data, offsets in slices(batch.column("text")) for s in _sets(data, offsets, size)]
+            own = (s for _, data, offsets in slices(batch.column("text")) for s in _sets(data, offsets, size))
             for at, row, component, found in zip(batch.column("block").to_pylist(), batch.column("id").to_pylist(), batch.column("component").to_pylist(), own, strict=True):
                 if at != block:
                     links += _link_block(ids, held, sets, percent) if len(ids) > 1 else []
@@ -219,7 +221,7 @@ def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
         if len(ids) > 1 and (links := _link_block(ids, held, sets, percent)):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
-    return keyed.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
+    return keyed.repartition("block").sortWithinPartitions("block").mapInArrow(lean(run), "a long, b long")
 
 
 def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -242,8 +244,9 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     buckets = _buckets(sketches)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1").select("bucket")
     members = cut_lineage(buckets.join(shared, "bucket"))
-    candidates = members.select("id").distinct()
-    texts = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id"))
+    sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    candidates = cut_lineage(members.select("id").distinct().join(sizes, "id"))
+    texts = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates.select("id"), "id"))
 
     state = candidates.withColumn("component", F.col("id"))
     links = None
@@ -259,9 +262,9 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         else:
             found = _rest(placed, texts, words, percent)
         links = cut_lineage(found if links is None else links.unionByName(found))
-        state = cut_lineage(candidates.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+        state = cut_lineage(candidates.join(components(links), "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
 
-    by_text = first.join(state.where("id <> component"), "id", "left").select(*prints, F.coalesce("component", "id").alias("component_id"))
+    by_text = first.join(state.where("id <> component").drop("n_shingles"), "id", "left").select(*prints, F.coalesce("component", "id").alias("component_id"))
     grouped = rows.drop("sketch").join(by_text, prints, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return grouped.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

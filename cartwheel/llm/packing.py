@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.bpe import encoded, read_tokenizer
+from cartwheel.llm.text import lean
 from cartwheel.session import cut_lineage
 
 #: Pieces that are packed together in one task.
@@ -63,7 +64,7 @@ def cut(docs: DataFrame, tokenizer: str, tokens: int = 2048, end_id: int = 0) ->
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, _PIECES)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(lean(run), _PIECES)
 
 
 def best_fit(needs: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -18,14 +18,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.text import lean
+from cartwheel.session import cut_lineage
+
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 112_640
-#: Bounds of the labelled sample that the model is fitted on: rows, and bytes used of each.
-SAMPLE_ROWS = 8000
-SAMPLE_BYTES = 32_768
+#: Bound of the labelled sample that the model is fitted on, and how many blocks of
+#: each text, from all over it, go into the dictionaries at most.
+SAMPLE_ROWS, SAMPLE_BLOCKS = 8000, 64
 _LEVEL = 3
 
 
@@ -33,9 +36,8 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(blocks: list[bytes]) -> bytes:
     """A trained dictionary, or plain text where there is too little to train on."""
-    blocks = [b for t in texts for b in _blocks(t)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
@@ -86,6 +88,7 @@ class QualityModel:
         """Probability that ``text`` is good; 0 for null and empty texts."""
 
         @F.arrow_udf("double")
+        @lean
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             measure = _Measure(self.good, self.bad)
             for batch in batches:
@@ -111,26 +114,36 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     """Fit on at most ``sample_rows`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null
-    in either are ignored. Half the sample builds the dictionaries, the other
-    half sets the curve. If a class has no text, its dictionary is empty.
+    in either are ignored. Every second document of a class gives blocks for its
+    dictionary, spread evenly over the text; the others are measured whole, in
+    Spark tasks, and set the curve. If a class has no text, its dictionary is empty.
     """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     drawn = (
-        labels.selectExpr("cast(doc_id as bigint) doc_id", "quality").dropna().dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    )
-    rows = (
-        docs.selectExpr("cast(doc_id as bigint) doc_id", "encode(text, 'UTF-8') text").where("length(text) > 0")
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "quality", F.expr(f"substring(text, 1, {SAMPLE_BYTES})").alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).collect()
+        labels.selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) <> 0 good").dropna().dropDuplicates(["doc_id"])
+        .orderBy(*order).limit(sample_rows)
     )
-    sides = [[bytes(r.text) for r in rows if bool(r.quality) is side] for side in (False, True)]
-    bad, good = (_dictionary(texts[::2]) for texts in sides)
-    measure = _Measure(good, bad)
-    held = [(measure(t), side) for side, texts in enumerate(sides) for t in texts[1::2] or texts]
+    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "encode(text, 'UTF-8') text").where("length(text) > 0").join(F.broadcast(drawn), "doc_id")
+    numbered = texts.withColumn("n", F.row_number().over(Window.partitionBy("good").orderBy(*order, "text")))
+    sample = cut_lineage(numbered.where(F.col("n") <= sample_rows))
+    count = f"ceil(length(text) / {BLOCK_BYTES})"
+    spread = f"transform(sequence(1, least({SAMPLE_BLOCKS}, {count})), k -> substring(text, int(1 + {BLOCK_BYTES} * floor((k - 1) * {count} / least({SAMPLE_BLOCKS}, {count}))), {BLOCK_BYTES}))"
+    found = sample.where("n % 2 = 1").selectExpr("good", f"{spread} as blocks").collect()
+    bad, good = (_dictionary([bytes(b) for r in found if r.good is side for b in r.blocks]) for side in (False, True))
+
+    @F.arrow_udf("array<double>")
+    @lean
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        measure = _Measure(good, bad)
+        for batch in batches:
+            yield pa.array([measure(t.as_py()) for t in batch], pa.list_(pa.float64()))
+
+    # A class with a single text has no other one to measure.
+    alone = F.col("n") == F.max("n").over(Window.partitionBy("good"))
+    held = sample.withColumn("alone", alone).where("n % 2 = 0 or (n = 1 and alone)").select("good", measured("text").alias("m")).orderBy("good", "m").collect()
     if not held:
         return QualityModel(good, bad, np.zeros(5), np.ones(5), np.zeros(6))
-    return QualityModel(good, bad, *_calibrate(_terms(np.array([m for m, _ in held])), np.array([s for _, s in held])))
+    return QualityModel(good, bad, *_calibrate(_terms(np.array([r.m for r in held])), np.array([float(r.good) for r in held])))
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartwheel.llm.text import byte_set, mix, prefix_hash, shingles, slices, span_hash, words
+from cartwheel.llm.text import byte_set, lean, mix, prefix_hash, shingles, slices, span_hash, words
 from cartwheel.session import cut_lineage
 
 #: Each rule: bad from the first condition on, good by the second, else it abstains.
@@ -93,6 +93,7 @@ def _count(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in _COUNTS]))
+@lean
 def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Word, symbol, line and repetition counts of a text; all 0 for null and empty texts.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.suffixes import first_equal
-from cartwheel.llm.text import prefix_hash, rolling_hash, slices, span_hash
+from cartwheel.llm.text import lean, prefix_hash, rolling_hash, slices, span_hash
 from cartwheel.session import cut_lineage, output_path
 
 #: Bytes of a string that must not occur twice, and of the anchors within it.
@@ -42,7 +42,7 @@ _LAST = (1 << 63) - 1
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Runs of windows with one anchor: text, first and last start, anchor place, and the running hash."""
     sums = prefix_hash(data)
     empty = np.zeros(0, dtype=np.int64)
@@ -50,7 +50,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     if n <= 0:
         return empty, empty, empty, empty, sums
     # Hash above, place below: the smallest value is the leftmost of equal anchors.
-    value = rolling_hash(sums, ANCHOR)
+    value = rolling_hash(data, ANCHOR)
     value &= ~_LOW
     value |= np.arange(len(value), dtype=np.uint64)
     reach, width = LENGTH - ANCHOR + 1, 1
@@ -88,7 +88,7 @@ def _anchors(docs: DataFrame) -> DataFrame:
                 text, _, _, anchor, sums = _runs(data, offsets)
                 yield pa.RecordBatch.from_arrays([pa.array(span_hash(sums, anchor, anchor + ANCHOR).view(np.int64)), pa.array(documents[row + text])], ["anchor", "document"])
 
-    return docs.select(_document().alias("document"), "text").mapInArrow(run, "anchor long, document long")
+    return docs.select(_document().alias("document"), "text").mapInArrow(lean(run), "anchor long, document long")
 
 
 _RUNS = "anchor long, whole long, id long, print long, start long, last long"
@@ -111,7 +111,7 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
                 columns = [hashes, whole.view(np.int64), ids[row + text], prints[row + text], first - begin, last - begin]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [f.split(" ")[0] for f in _RUNS.split(", ")])
 
-    return texts.select("id", "print", "anchors", "text").mapInArrow(run, _RUNS)
+    return texts.select("id", "print", "anchors", "text").mapInArrow(lean(run), _RUNS)
 
 
 _BLOCKS = "id long, print long, start long, last long, cut long, block long, content binary"
@@ -132,7 +132,7 @@ def _with_bytes(texts: DataFrame) -> DataFrame:
                 columns = [ids[row + text], prints[row + text], start, last, cut, block]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())], [f.split(" ")[0] for f in _BLOCKS.split(", ")])
 
-    return texts.select("id", "print", "runs", "text").mapInArrow(run, _BLOCKS)
+    return texts.select("id", "print", "runs", "text").mapInArrow(lean(run), _BLOCKS)
 
 
 _SORTED = "repeats boolean, id long, print long, start long, last long, part long, content binary, places binary"
@@ -197,7 +197,7 @@ def _sorted_blocks(runs: DataFrame, parts: int) -> DataFrame:
         if held and (out := sort(held)):
             yield _emit(out, _SORTED)
 
-    return runs.repartition("block").sortWithinPartitions("block").mapInArrow(run, _SORTED)
+    return runs.repartition("block").sortWithinPartitions("block").mapInArrow(lean(run), _SORTED)
 
 
 def _merged(blocks: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def _cut(texts: DataFrame) -> DataFrame:
             if out:
                 yield _emit(out, _RESULT)
 
-    return texts.select("id", "print", "text", "windows").mapInArrow(run, _RESULT)
+    return texts.select("id", "print", "text", "windows").mapInArrow(lean(run), _RESULT)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -8,18 +8,36 @@ the longest single text, if that is longer).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are processed in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def lean(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, a task over Arrow batches, made to give back its memory when it ends.
+
+    Spark keeps Python workers for later tasks. Without this, each would hold on to
+    the most memory that any of its tasks needed, even when that is free.
+    """
+
+    @wraps(run)
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+    return task
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,52 +65,98 @@ SPACED = ~byte_set("20 09-0D")
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
+#: A number for each byte value: as it is, and with A-Z as a-z. None is 0, so that length counts.
+_CODES = np.arange(1, 257, dtype=np.uint64), _FOLD.astype(np.uint64) + np.uint64(1)
 
+#: Spans are hashed as polynomials modulo this prime. Modulo a power of two, unlike
+#: words exist that collide whatever the base is.
+_PRIME = np.uint64((1 << 61) - 1)
+_FACTOR = 0x1B873593CC9E2D51 % ((1 << 61) - 1)
+_LOW_30, _LOW_31 = np.uint64((1 << 30) - 1), np.uint64((1 << 31) - 1)
+#: Bytes that are summed up before a sum is reduced.
+_PART = 1 << 23
 
-@lru_cache(maxsize=1)
-def _codes() -> tuple[np.ndarray, np.ndarray]:
-    """A random 64-bit code per byte value: as it is, and with A-Z as a-z."""
-    exact = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    return exact, exact[_FOLD]
+
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """``values`` modulo the prime."""
+    values = (values & _PRIME) + (values >> np.uint64(61))
+    return np.where(values >= _PRIME, values - _PRIME, values)
+
+
+def _shifted(values: np.ndarray) -> np.ndarray:
+    """``values``, below the prime, times 2**31: a rotation of their 61 bits."""
+    return ((values & _LOW_30) << np.uint64(31)) + (values >> np.uint64(30))
 
 
-_powers: dict[str, np.ndarray] = {}
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of numbers below it, from halves of 30 and 31 bits."""
+    (ah, al), (bh, bl) = ((x >> np.uint64(31), x & _LOW_31) for x in (a, b))
+    return _reduced(np.uint64(2) * ah * bh + _shifted(_reduced(ah * bl + al * bh)) + _reduced(al * bl))
 
 
-def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
-    table = _powers.get(name)
+_powers: dict[int, np.ndarray] = {}
+
+
+def _power(base: int, n: int) -> np.ndarray:
+    """Powers 0 to n - 1 of ``base`` modulo the prime, or more."""
+    table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        table[0] = 1
-        np.cumprod(table, out=table)
+        size, table = max(n, SLICE_BYTES + 1), np.ones(1, dtype=np.uint64)
+        while len(table) < size:
+            step = np.uint64(pow(base, len(table), int(_PRIME)))
+            table = np.concatenate([table, _product(table[: size - len(table)], step)])
         if n <= 4 * SLICE_BYTES:
-            _powers[name] = table
-    return table[:n]
+            _powers[base] = table
+    return table
 
 
-def running_hash(codes: np.ndarray) -> np.ndarray:
-    """Running polynomial hash of 64-bit codes: ``span_hash`` reads any span's hash off it."""
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * _power("up", _BASE, len(codes)), out=sums[1:])
-    return sums
+def prefix_hash(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums off which :func:`span_hash` reads any span's hash, with A-Z as a-z if ``fold_case``."""
+    codes, up = _CODES[int(fold_case)][data], _power(_FACTOR, len(data))[: len(data)]
+    sums = np.zeros((2, len(data) + 1), dtype=np.uint64)
+    np.cumsum(codes * (up >> np.uint64(31)), out=sums[0, 1:])
+    np.cumsum(codes * (up & _LOW_31), out=sums[1, 1:])
+    return sums[0], sums[1]
 
 
-def prefix_hash(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Running hash of bytes, with A-Z as a-z if ``fold_case``."""
-    return running_hash(_codes()[int(fold_case)][data])
+def span_hash(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]``, equal for equal substrings."""
+    high, low = sums
+    total, at = np.zeros(len(starts), dtype=np.uint64), starts
+    while True:
+        stop = np.minimum(at + _PART, ends)
+        total = _reduced(total + _shifted(_reduced(high[stop] - high[at])) + _reduced(low[stop] - low[at]))
+        if (stop == ends).all():
+            break
+        at = stop
+    down = _power(pow(_FACTOR, -1, int(_PRIME)), len(high))
+    return mix(_product(total, down[starts]))
 
 
-def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]``, equal for equal substrings."""
-    down = _power("down", _BASE_INVERSE, len(sums))
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+@lru_cache(maxsize=1)
+def _rolling_codes() -> np.ndarray:
+    return mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+
 
+def rolling_hash(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all substrings of ``size`` bytes, for choosing among them.
 
-def rolling_hash(sums: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all substrings of ``size`` bytes; only their upper 32 bits are well mixed."""
-    rolled = sums[size:] - sums[:-size]
-    rolled *= _power("down", _BASE_INVERSE, len(sums))[: len(rolled)]
-    rolled ^= rolled >> np.uint64(32)
+    Only the upper 32 bits are well mixed, and unlike strings may collide.
+    """
+    if len(data) < size:
+        return np.zeros(0, dtype=np.uint64)
+    codes = _rolling_codes()[data]
+    # Doubling: the hash of 2k bytes follows from those of its halves.
+    rolled, done, width = codes, None, 1
+    while True:
+        if size & width:
+            done = (rolled, width) if done is None else (done[0][: len(rolled) - done[1]] * np.uint64(pow(int(_BASE), width, 1 << 64)) + rolled[done[1] :], done[1] + width)
+        if 2 * width > size:
+            break
+        rolled = rolled[:-width] * np.uint64(pow(int(_BASE), width, 1 << 64)) + rolled[width:]
+        width *= 2
+    rolled = done[0][: len(data) - size + 1]
+    rolled = rolled ^ (rolled >> np.uint64(32))
     rolled *= _BASE
     return rolled
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from cartwheel.llm import bpe, packing
+from cartwheel.llm import bpe, near_duplicates, packing, quality_rules
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -46,3 +46,23 @@ def test_packing_keeps_every_token_and_all_limits(spark, texts):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.token_digests(docs, PATH).count() == packing.pack(docs, PATH).count() == 0
+
+
+def alike_words():
+    """Two words of 1,024 letters whose hashes modulo any power of two collide."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_words_that_collide_modulo_powers_of_two_stay_apart(spark):
+    one, two = alike_words()
+    docs = spark.createDataFrame([(0, f"{one} {two} {one}"), (1, one), (2, two), (3, f"{one}\n{two}")], "doc_id long, text string")
+    library = Tokenizer.from_file(PATH)
+    ids = {r.doc_id: r.ids for r in bpe.encode(docs, PATH).collect()}
+    assert ids == {r.doc_id: library.encode(r.text, add_special_tokens=False).ids for r in docs.collect()}
+    pieces = {r.doc_id: r.ids_crc32 for r in packing.cut(docs, PATH, tokens=1 << 20).collect()}
+    assert pieces[1] != pieces[2]
+    assert {r.doc_id: r.component_id for r in near_duplicates.groups(docs.where("doc_id in (1, 2)")).collect()} == {1: 1, 2: 2}
+    assert {r.doc_id: r.n_dup_lines for r in quality_rules.judge(docs.where("doc_id = 3")).collect()} == {3: 0}
