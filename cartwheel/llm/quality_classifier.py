@@ -119,16 +119,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     Spark tasks, and set the curve. If a class has no text, its dictionary is empty.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    own = Window.partitionBy("good")
     drawn = (
         labels.selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) <> 0 good").dropna().dropDuplicates(["doc_id"])
         .orderBy(*order).limit(sample_rows)
+        .select("doc_id", "good", F.row_number().over(own.orderBy(*order)).alias("n"), F.count("*").over(own).alias("size"))
     )
-    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "encode(text, 'UTF-8') text").where("length(text) > 0").join(F.broadcast(drawn), "doc_id")
-    numbered = texts.withColumn("n", F.row_number().over(Window.partitionBy("good").orderBy(*order, "text")))
-    sample = cut_lineage(numbered.where(F.col("n") <= sample_rows))
+    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "encode(text, 'UTF-8') text").where("length(text) > 0")
+    sample = cut_lineage(texts.join(F.broadcast(drawn), "doc_id"))
+    first = lambda rows: rows.orderBy(*order, rows.columns[-1]).limit(sample_rows).collect()  # ids may be repeated
     count = f"ceil(length(text) / {BLOCK_BYTES})"
     spread = f"transform(sequence(1, least({SAMPLE_BLOCKS}, {count})), k -> substring(text, int(1 + {BLOCK_BYTES} * floor((k - 1) * {count} / least({SAMPLE_BLOCKS}, {count}))), {BLOCK_BYTES}))"
-    found = sample.where("n % 2 = 1").selectExpr("good", f"{spread} as blocks").collect()
+    found = first(sample.where("n % 2 = 1").selectExpr("doc_id", "good", f"{spread} as blocks"))
     bad, good = (_dictionary([bytes(b) for r in found if r.good is side for b in r.blocks]) for side in (False, True))
 
     @F.arrow_udf("array<double>")
@@ -138,9 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
         for batch in batches:
             yield pa.array([measure(t.as_py()) for t in batch], pa.list_(pa.float64()))
 
-    # A class with a single text has no other one to measure.
-    alone = F.col("n") == F.max("n").over(Window.partitionBy("good"))
-    held = sample.withColumn("alone", alone).where("n % 2 = 0 or (n = 1 and alone)").select("good", measured("text").alias("m")).orderBy("good", "m").collect()
+    held = first(sample.where("n % 2 = 0 or size = 1").select("doc_id", "good", measured("text").alias("m")))
     if not held:
         return QualityModel(good, bad, np.zeros(5), np.ones(5), np.zeros(6))
     return QualityModel(good, bad, *_calibrate(_terms(np.array([r.m for r in held])), np.array([float(r.good) for r in held])))
