@@ -71,6 +71,17 @@ def unique_rank(
     return ranked.drop("_rank_pid", "_rank_pos", "_rank_off")
 
 
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank", n_rows: int | None = None) -> DataFrame:
+    """Append ``rank_col`` = 1..n within each group of ``keys``, following ``order``.
+
+    All groups are ranked at once, by one ``unique_rank`` over the keys and the
+    order, so a group may hold any share of the rows. ``_size`` is the group's size.
+    """
+    ranked = unique_rank(df, [*map(F.col, keys), *order], "_position", n_rows=n_rows)
+    groups = cut_lineage(ranked.groupBy(*keys).agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_size")))
+    return ranked.join(groups, keys).withColumn(rank_col, F.col("_position") - F.col("_first") + 1).drop("_position", "_first")
+
+
 def tie_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Append ``rank_col`` = 1 + number of rows with a strictly smaller ``value``.
 

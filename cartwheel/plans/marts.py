@@ -127,28 +127,28 @@ def yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.yearly_growth(fact_from(Tables(spark, source_dir)))
 
 
-def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+def store(spark: SparkSession, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the published table ``name`` and return it as stored."""
     path = output_path(spark, "marts", name)
-    write_table(rows, path)
+    write_table(rows, path, partition_by)
     return spark.read.parquet(path)
 
 
 def store_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``fact_orders``."""
-    return _stored(spark, "fact_orders", fact_orders(spark, source_dir))
+    return store(spark, "fact_orders", fact_orders(spark, source_dir))
 
 
 def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``fct_monthly_revenue``."""
-    return _stored(spark, "fct_monthly_revenue", monthly_revenue(spark, source_dir))
+    return store(spark, "fct_monthly_revenue", monthly_revenue(spark, source_dir))
 
 
 def store_category_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``fct_category_profitability``."""
-    return _stored(spark, "fct_category_profitability", category_profitability(spark, source_dir))
+    return store(spark, "fct_category_profitability", category_profitability(spark, source_dir))
 
 
 def store_rfm_segments(spark: SparkSession, source_dir: str, snapshot: str = rfm.DEFAULT_SNAPSHOT) -> DataFrame:
     """Publish ``rfm_segments``."""
-    return _stored(spark, "rfm_segments", rfm_segments(spark, source_dir, snapshot))
+    return store(spark, "rfm_segments", rfm_segments(spark, source_dir, snapshot))
