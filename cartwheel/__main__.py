@@ -1,6 +1,6 @@
 """Command line: run a cartwheel job with spark-submit or ``python -m cartwheel``.
 
-    spark-submit cartwheel/__main__.py refresh  <source folder> [--out DIR]
+    spark-submit cartwheel/__main__.py refresh  <source folder> [--out DIR] [--snapshot DATE]
     spark-submit cartwheel/__main__.py run <job> <source folder> --out DIR
 
 ``refresh`` runs the whole batch refresh (marts, forecast, churn, profitability
@@ -18,6 +18,7 @@ import importlib
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from cartwheel.operators.rfm import DEFAULT_SNAPSHOT
 from cartwheel.sources.sinks import write_table
 
 
@@ -27,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="publish marts, then forecast, churn and profitability")
     refresh.add_argument("source")
     refresh.add_argument("--out", default=None)
+    refresh.add_argument("--snapshot", default=DEFAULT_SNAPSHOT, help="date as of which customers are judged")
     run = sub.add_parser("run", help="run one job, e.g. marts.monthly_revenue")
     run.add_argument("job")
     run.add_argument("source")
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         from cartwheel.plans.batch import end_to_end_refresh
 
-        steps = end_to_end_refresh(spark, args.source, args.out).collect()
+        steps = end_to_end_refresh(spark, args.source, args.out, args.snapshot).collect()
         for row in steps:
             print(f"{row.position} {row.step} {row.status}")
         return 0 if all(r.status == "ok" for r in steps) else 1

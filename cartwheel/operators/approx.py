@@ -4,19 +4,18 @@
   estimate is small are recounted exactly on a second, filtered pass, so
   small groups are exact and large ones cost one sketch each.
 * RFM quintiles take their bucket edges from ``percentile_approx`` sketches
-  (one aggregation over persons, no global sort) and score each person by
-  comparing with the edges.  Frequency and monetary ties are split by person
-  id through a tie-break fraction taken from the id's leading hex digits.
+  (a few aggregations over persons, no global sort) and score each person by
+  comparing with the edges.  Frequency and monetary ties are split by person id.
 """
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.fact import delivered
-from cartwheel.operators.forecast import attach_scalars
 from cartwheel.operators.profitability import categorised_items
 from cartwheel.session import cut_lineage
 
@@ -26,6 +25,8 @@ EXACT_BELOW = 200
 # an actual error of about 1.15%, so a 5% error is more than four standard
 # deviations away while the sketch stays half the size of a 1% one.
 RSD = 0.0125
+#: Shares of persons at the edges of the RFM scores, and the accuracy of their sketches.
+QUINTILES, SKETCH = [0.2, 0.4, 0.6, 0.8], 100_000
 
 
 def approx_distinct_by(
@@ -96,29 +97,44 @@ def approx_category_distinct_orders(items: DataFrame, products: DataFrame) -> Da
     return out.select("product_category_name", "total_revenue", "total_freight", "approx_order_count")
 
 
-def approx_rfm_scores(metrics: DataFrame, sample_rows: int = 100_000) -> DataFrame:
-    """RFM scores from quantile edges of a sample (no global sort).
+def _id_number(person: str, shared: int) -> F.Column:
+    """Seven bytes of an id, after ``shared`` bytes that all ids begin with, as a number in byte order."""
+    return F.conv(F.rpad(F.hex(F.substring(F.encode(person, "UTF-8"), shared + 1, 7)), 14, "0"), 16, 10).cast("long")
 
-    The edges come from ``sample_rows`` persons drawn by a hash of their id, so a
-    rank is off by a fraction of a per cent at any size. Frequency and monetary
-    edges are pairs of value and id, which splits ties as the exact scores do.
+
+def approx_rfm_scores(metrics: DataFrame) -> DataFrame:
+    """RFM scores from approximate quantile edges over all persons (no global sort).
+
+    An edge is a value and an id. Quantile sketches give the values; persons who
+    share one are then counted, and a second sketch, over their ids alone, splits
+    them in proportion, as the exact scores do. Only the few edges reach the driver.
     """
     metrics = cut_lineage(metrics)
-    pair = lambda c: F.struct(F.col(c).alias("value"), F.col(PERSON).alias("id"))
-    keyed = metrics.withColumns({"_r": F.col("recency_days"), "_f": pair("frequency"), "_m": pair("monetary")})
-    sample = keyed.orderBy(F.xxhash64(PERSON), PERSON).limit(sample_rows)
-    measures = ("_r", "_f", "_m")
-    ordered = sample.agg(*[F.sort_array(F.collect_list(c)).alias(f"{c}_all") for c in measures], F.count(F.lit(1)).cast("int").alias("_n"))
-    # Bucket j starts behind the rank at which the exact quintile does.
-    place = lambda j: F.ceil((F.lit(j - 1) * (F.col("_n") - 1) + 1) / F.lit(5)).cast("int")
-    edges = ordered.select("_n", *[F.array(*[F.try_element_at(f"{c}_all", place(j)) for j in range(2, 6)]).alias(f"{c}_edges") for c in measures])
-    with_edges = attach_scalars(keyed, edges)
-
-    def bucket(c: str) -> F.Column:
-        above = [F.when((F.col("_n") > 1) & (F.col(c) > F.col(f"{c}_edges")[i]), 1).otherwise(0) for i in range(4)]
-        return (F.lit(1) + sum(above[1:], above[0])).cast("int")
-
-    scored = with_edges.withColumns({"r_score": (F.lit(6) - bucket("_r")).cast("int"), "f_score": bucket("_f"), "m_score": bucket("_m")})
+    measures = ("recency_days", "frequency", "monetary")
+    found = metrics.agg(F.count(F.lit(1)).alias("n"), F.min(PERSON).alias("low"), F.max(PERSON).alias("high"), *[F.percentile_approx(m, QUINTILES, SKETCH).alias(m) for m in measures]).first()
+    shared = len(os.path.commonprefix([(found.low or "").encode(), (found.high or "").encode()]))
+    metrics = metrics.withColumn("_id", _id_number(PERSON, shared))
+    edges = [(m, j, F.lit(found[m][j]).cast(metrics.schema[m].dataType)) for m in measures for j in range(len(QUINTILES)) if found.n]
+    held = metrics.agg(
+        F.lit(0),
+        *[F.count_if(F.col(m) < edge).alias(f"{m}_{j}_below") for m, j, edge in edges],
+        *[F.count_if(F.col(m) == edge).alias(f"{m}_{j}_same") for m, j, edge in edges],
+    ).first()
+    # Of those who hold the edge's value, how many the lower bucket still takes.
+    room = {(m, j): -(-((j + 1) * (found.n - 1) + 1) // 5) - held[f"{m}_{j}_below"] for m, j, _ in edges}
+    share = {(m, j): min(1.0, max(0.0, room[m, j] / held[f"{m}_{j}_same"])) for m, j, _ in edges}
+    last = metrics.agg(F.lit(0), *[F.percentile_approx(F.when(F.col(m) == edge, F.col("_id")), share[m, j], SKETCH).alias(f"{m}_{j}") for m, j, edge in edges]).first()
+
+    def bucket(measure: str) -> F.Column:
+        out = F.lit(1)
+        for m, j, edge in edges:
+            if m == measure:
+                # Equal recencies share a score; the other measures are split by id.
+                tied = F.lit(room[m, j] <= 0) if m == "recency_days" else F.col("_id") > last[f"{m}_{j}"]
+                out += F.when((F.col(m) > edge) | ((F.col(m) == edge) & tied), 1).otherwise(0)
+        return out.cast("int")
+
+    scored = metrics.withColumns({"r_score": (F.lit(6) - bucket("recency_days")).cast("int"), "f_score": bucket("frequency"), "m_score": bucket("monetary")})
     return scored.select(
         PERSON,
         "recency_days",

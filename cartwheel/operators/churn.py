@@ -38,9 +38,10 @@ RISK_EDGES = (0.0, 0.4, 0.7, 1.0)
 RISK_LABELS = ("Low", "Medium", "High")
 #: Most labelled rows that a model is fitted on; of more, a share drawn by hash.
 TRAINING_ROWS = 2_000_000
-#: Partitions of the training rows. MLlib samples rows per partition, so a fixed
-#: number keeps the model the same on every cluster.
-TRAINING_PARTITIONS = 4
+#: Least partitions of the training rows, and rows in each beyond that. MLlib samples
+#: rows per partition, so their number depends on the rows alone: the model is then
+#: the same on every cluster.
+TRAINING_PARTITIONS, PARTITION_ROWS = 4, 50_000
 
 
 @dataclass(frozen=True)
@@ -141,11 +142,13 @@ def train_churn_model(
     )
     rows = _vector_input(train, features).withColumn("_label", F.col(label).cast("double"))
     columns = ["_label", *[f"_x_{c}" for c in features]]
-    rows = rows.select(*columns)
-    share = min(1.0, training_rows / max(1, rows.count()))
-    drawn = F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    n = rows.count()
+    share = min(1.0, training_rows / max(1, n))
+    # Drawn by the whole row, id included, so that persons with equal features are drawn independently.
+    rows = rows.where(F.pmod(F.xxhash64(*train.columns), F.lit(1_000_000)) < F.lit(share * 1_000_000)).select(*columns)
+    partitions = max(TRAINING_PARTITIONS, int(n * share) // PARTITION_ROWS)
     # The same rows in the same places, whatever the partitions of the input.
-    rows = cut_lineage(rows.where(drawn).repartition(TRAINING_PARTITIONS, *columns).sortWithinPartitions(*columns))
+    rows = cut_lineage(rows.repartition(partitions, *columns).sortWithinPartitions(*columns))
     return Pipeline(stages=[assembler, gbt]).fit(rows)
 
 

@@ -1,20 +1,22 @@
 """Batch refresh jobs: load, publish marts, model runs and result files.
 
-Layout under the output root (by default ``<spark.checkpoint.dir>/cartwheel``):
+The seven marts of a refresh, and all outputs of a whole refresh, become current
+together (see ``cartwheel.plans.release``). Within a release, or under the output
+root (by default ``<spark.checkpoint.dir>/cartwheel``) for jobs that run alone:
 
-* ``marts/<table>``: the seven published Parquet tables;
 * ``results/<name>``: header-CSV result files (and Parquet copies where the
   result feeds later jobs);
 * ``models/churn_model``: the fitted churn model (assembler plus trees).
 
 Later steps read only what earlier steps stored, so each step can be rerun
-on its own from the stored tables.  A rerun overwrites every output.
+on its own from the stored tables.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import churn, cohorts, fact, forecast, profitability, revenue, rfm
 from cartwheel.plans import churn as churn_jobs
+from cartwheel.plans import release
 from cartwheel.session import cut_lineage, storage_root
 from cartwheel.sources.readers import Tables, read_table
 from cartwheel.sources.schemas import RAW_TABLES
@@ -63,36 +66,60 @@ def load_raw_tables(spark: SparkSession, source_dir: str, fmt: str | None = None
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_marts(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, snapshot: str = rfm.DEFAULT_SNAPSHOT
-) -> DataFrame:
-    """Write the fact, three marts and three dimension copies; report row counts.
+def write_marts(t: Tables, folder: str, snapshot: str = rfm.DEFAULT_SNAPSHOT) -> list[tuple[str, int]]:
+    """Write the fact, three marts and three dimension copies; table names and row counts.
 
     The marts are planned on the stored fact, so the fact's joins run once.
     """
-    t = Tables(spark, source_dir)
-    marts_dir = posixpath.join(_root(spark, out_dir), "marts")
-    path = {name: posixpath.join(marts_dir, name) for name in MART_TABLES}
+    path = lambda name: posixpath.join(folder, name)
     counts = []
     built = fact.build_fact_orders(t.orders, t.items, t.payments, t.reviews, t.customers)
-    counts.append(("fact_orders", write_table(built, path["fact_orders"])))
-    stored = spark.read.parquet(path["fact_orders"])
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(stored, snapshot)))
-    counts.append(("rfm_segments", write_table(segments, path["rfm_segments"])))
-    counts.append(("fct_monthly_revenue", write_table(revenue.monthly_revenue(stored), path["fct_monthly_revenue"])))
-    cat = profitability.category_profitability(t.items, t.products)
-    counts.append(("fct_category_profitability", write_table(cat, path["fct_category_profitability"])))
-    for target, source in (
-        ("dim_customers", t.customers),
-        ("dim_sellers", t.sellers),
-        ("dim_products", t.products),
-    ):
-        counts.append((target, write_table(source, path[target])))
+    counts.append(("fact_orders", write_table(built, path("fact_orders"))))
+    stored = t.spark.read.parquet(path("fact_orders"))
+    marts = {
+        "rfm_segments": rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(stored, snapshot))),
+        "fct_monthly_revenue": revenue.monthly_revenue(stored),
+        "fct_category_profitability": profitability.category_profitability(t.items, t.products),
+        "dim_customers": t.customers,
+        "dim_sellers": t.sellers,
+        "dim_products": t.products,
+    }
+    return counts + [(name, write_table(rows, path(name))) for name, rows in marts.items()]
+
+
+def publish_marts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, snapshot: str = rfm.DEFAULT_SNAPSHOT, prefix: str | None = None
+) -> DataFrame:
+    """Release the seven marts together; report row counts.
+
+    With a ``prefix``, the inputs are CSV exports called ``<prefix>_<name>_dataset.csv``.
+    """
+    folder = release.begin(spark, "marts", out_dir)
+    counts = write_marts(Tables(spark, source_dir, prefix=prefix), folder, snapshot)
+    release.complete(spark, folder)
     return _counts(spark, counts)
 
 
 def stored_mart(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    return spark.read.parquet(posixpath.join(_root(spark, out_dir), "marts", name))
+    """A mart of the newest complete release."""
+    return spark.read.parquet(posixpath.join(release.current(spark, "marts", out_dir), name))
+
+
+#: The amount by which each stored mart is checked.
+CONTROL_COLUMNS = {"fact_orders": "payment_value", "rfm_segments": "monetary", "fct_monthly_revenue": "gmv", "fct_category_profitability": "total_revenue"}
+
+
+def refresh_from_exports(
+    spark: SparkSession, folder: str, prefix: str, snapshot: str = rfm.DEFAULT_SNAPSHOT, out_dir: str | None = None
+) -> DataFrame:
+    """Release the marts from a folder of CSV exports; row count and control total of each as stored."""
+    publish_marts(spark, folder, out_dir, snapshot, prefix)
+    parts = []
+    for name in MART_TABLES:
+        total = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+        stored = stored_mart(spark, name, out_dir)
+        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(38,2)").alias("control_total")).select(F.lit(name).alias("table_name"), "row_count", "control_total"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_profitability_reports(
@@ -171,50 +198,42 @@ def write_churn_run(
     return stored
 
 
-def churn_scoring_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def churn_scoring_run(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, snapshot: str = rfm.DEFAULT_SNAPSHOT
+) -> DataFrame:
     """Train on the raw inputs' RFM features, score every person, write outputs."""
-    labelled = churn_jobs.labelled_from(spark, source_dir)
-    model = churn_jobs.model_for(spark, source_dir)
+    labelled = churn_jobs.labelled_from(spark, source_dir, snapshot)
+    model = churn_jobs.model_for(spark, source_dir, snapshot=snapshot)
     return write_churn_run(spark, None, None, out_dir, model=model, labelled=labelled)
 
 
 STEPS = ("publish_marts", "revenue_forecast_run", "churn_scoring_run", "profitability_reports")
 
 
-def end_to_end_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the marts, then forecast, churn and profitability from stored tables.
-
-    Stops at the first failing step; later steps get no row.
-    """
-
-    def marts_step():
-        publish_marts(spark, source_dir, out_dir)
-
-    def forecast_step():
-        write_forecast(spark, stored_mart(spark, "fct_monthly_revenue", out_dir), out_dir)
+def _refresh_steps(spark: SparkSession, source_dir: str, folder: str, snapshot: str) -> list[Callable[[], object]]:
+    """The steps of a refresh, in order of :data:`STEPS`, all of which write to ``folder``."""
+    mart = lambda name: stored_mart(spark, name, folder)
+    return [
+        lambda: publish_marts(spark, source_dir, folder, snapshot),
+        lambda: write_forecast(spark, mart("fct_monthly_revenue"), folder),
+        lambda: write_churn_run(spark, mart("rfm_segments"), mart("fact_orders"), folder),
+        lambda: write_profitability_reports(
+            spark, mart("fact_orders").where(F.col("is_delivered") == 1), mart("fct_category_profitability"), mart("dim_sellers"), folder
+        ),
+    ]
 
-    def churn_step():
-        write_churn_run(
-            spark,
-            stored_mart(spark, "rfm_segments", out_dir),
-            stored_mart(spark, "fact_orders", out_dir),
-            out_dir,
-        )
 
-    def profitability_step():
-        stored_fact = stored_mart(spark, "fact_orders", out_dir).where(F.col("is_delivered") == 1)
-        write_profitability_reports(
-            spark,
-            stored_fact,
-            stored_mart(spark, "fct_category_profitability", out_dir),
-            stored_mart(spark, "dim_sellers", out_dir),
-            out_dir,
-        )
+def end_to_end_refresh(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, snapshot: str = rfm.DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Publish the marts, then forecast, churn and profitability from stored tables.
 
+    Stops at the first failing step; later steps get no row. All outputs become
+    current together after the last step, as the newest release of kind ``refresh``.
+    """
+    folder = release.begin(spark, "refresh", out_dir)
     rows = []
-    for position, (name, step) in enumerate(
-        zip(STEPS, (marts_step, forecast_step, churn_step, profitability_step)), start=1
-    ):
+    for position, (name, step) in enumerate(zip(STEPS, _refresh_steps(spark, source_dir, folder, snapshot), strict=True), start=1):
         try:
             step()
         except Exception:  # the failing step is reported, later steps are skipped
@@ -222,4 +241,42 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, out_dir: str | None
             rows.append((name, position, "failed"))
             break
         rows.append((name, position, "ok"))
+    else:
+        release.complete(spark, folder)
     return spark.createDataFrame(rows, "step string, position int, status string")
+
+
+#: Result files of a refresh, and whether each is CSV.
+RESULTS = {
+    "forecast": True,
+    "churn_predictions": False,
+    "feature_importance": True,
+    "profitability_category": True,
+    "profitability_sellers": True,
+    "profitability_states": True,
+    "cohort_retention": True,
+}
+
+
+def dated_release(
+    spark: SparkSession, source_dir: str, snapshot: str = "2024-03-31 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole refresh for a snapshot date and release its fourteen outputs at once.
+
+    Returns each output's row count as stored, and the sum of ``recency_days`` where
+    it has them, which shows the snapshot that it was made for. A failing step
+    raises and leaves the previous release current.
+    """
+    folder = release.begin(spark, "refresh", out_dir)
+    for step in _refresh_steps(spark, source_dir, folder, snapshot):
+        step()
+    release.complete(spark, folder)
+    outputs = {name: stored_mart(spark, name, folder) for name in MART_TABLES}
+    for name, is_csv in RESULTS.items():
+        path = posixpath.join(folder, "results", name)
+        outputs[name] = spark.read.options(header=True, multiLine=True, escape='"').csv(path) if is_csv else spark.read.parquet(path)
+    parts = []
+    for name, rows in outputs.items():
+        recency = F.sum("recency_days") if "recency_days" in rows.columns else F.lit(None)
+        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count"), recency.cast("long").alias("recency_total")).select(F.lit(name).alias("output_name"), "row_count", "recency_total"))
+    return reduce(DataFrame.unionByName, parts)

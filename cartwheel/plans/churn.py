@@ -7,22 +7,26 @@ shared storage (``models/churn_fitted/<fingerprint>``) for later applications.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import posixpath
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import churn, rfm
+from cartwheel.operators.fact import delivered
 from cartwheel.plans.marts import fact_from
 from cartwheel.session import cut_lineage, output_path, path_exists
 from cartwheel.sources.readers import Tables, detect_format, named_file, table_path
+from cartwheel.sources.sinks import write_csv
 
 MODEL_INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 
 #: Raise when features, split or training change, so that stored models are fitted anew.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 _MODELS: dict[tuple, PipelineModel] = {}
 _FRAMES: dict[tuple, DataFrame] = {}
@@ -65,31 +69,24 @@ def input_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, .
     parts = []
     for name in tables:
         path = named_file(spark, source_dir, name) or table_path(source_dir, name, detect_format(spark, source_dir, name))
-        reader = spark.read.parquet if not path.endswith((".csv", ".csv.gz")) else spark.read.text
-        files = reader(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        # Only lists the files: their content is a column that isn't asked for.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
         parts.append(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
     return hashlib.sha1(f"{source_dir}|{parts}".encode()).hexdigest()[:16]
 
 
-def model_for(
-    spark: SparkSession,
-    source_dir: str,
-    settings: churn.BoostSettings = churn.FULL_MODEL,
-    snapshot: str = rfm.DEFAULT_SNAPSHOT,
-) -> PipelineModel:
-    """The fitted churn model for these inputs, fitted once and kept in shared storage."""
-    key = _key(spark, source_dir, "model", snapshot, settings)
+def kept_model(spark: SparkSession, source_dir: str, settings: tuple, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model that ``fit`` gives for these inputs and settings, fitted once and kept in shared storage."""
+    inputs = input_fingerprint(spark, source_dir)
+    key = (spark.sparkContext.applicationId, inputs, settings)
     if key not in _MODELS:
-        tag = hashlib.sha1(
-            f"{input_fingerprint(spark, source_dir)}|{snapshot}|{settings}|{churn.FEATURES}|{MODEL_VERSION}".encode()
-        ).hexdigest()[:16]
+        tag = hashlib.sha1(f"{inputs}|{settings}|{churn.FEATURES}|{MODEL_VERSION}".encode()).hexdigest()[:16]
         path = output_path(spark, "models", "churn_fitted", tag)
         done = output_path(spark, "models", "churn_fitted", f"{tag}.complete")
         if path_exists(spark, posixpath.join(done, "_SUCCESS")):
             _MODELS[key] = PipelineModel.load(path)
         else:
-            labelled = labelled_from(spark, source_dir, snapshot)
-            model = churn.train_churn_model(labelled.where("is_test = 0"), settings=settings)
+            model = fit()
             model.write().overwrite().save(path)
             # Written last: a model whose save was interrupted is never loaded.
             spark.createDataFrame([(tag,)], "model string").write.mode("overwrite").parquet(done)
@@ -97,6 +94,17 @@ def model_for(
     return _MODELS[key]
 
 
+def model_for(
+    spark: SparkSession,
+    source_dir: str,
+    settings: churn.BoostSettings = churn.FULL_MODEL,
+    snapshot: str = rfm.DEFAULT_SNAPSHOT,
+) -> PipelineModel:
+    """The fitted churn model for these inputs, fitted once and kept in shared storage."""
+    fit = lambda: churn.train_churn_model(labelled_from(spark, source_dir, snapshot).where("is_test = 0"), settings=settings)
+    return kept_model(spark, source_dir, (snapshot, settings), fit)
+
+
 def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features_from(spark, source_dir)
 
@@ -177,3 +185,39 @@ def churn_model_save_reload(spark: SparkSession, source_dir: str, model_dir: str
         "customer_unique_id", F.col("churn_probability").alias("churn_probability_reloaded")
     )
     return first.join(second, "customer_unique_id")
+
+
+def known_at(facts: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
+    """Churn features of everyone who had ordered before ``cutoff``, from orders before it only.
+
+    ``churned`` is 0 for persons who ordered again within the horizon from then on.
+    """
+    at, ordered = rfm.snapshot_literal(cutoff), F.col("order_purchase_timestamp")
+    before = facts.where(ordered < at)
+    back = facts.where((ordered >= at) & (ordered < at + F.make_dt_interval(F.lit(horizon_days)))).select("customer_unique_id", F.lit(0).alias("churned")).distinct()
+    features = churn.churn_features(rfm.rfm_metrics(before, cutoff), before)
+    return features.join(back, "customer_unique_id", "left").withColumn("churned", F.coalesce("churned", F.lit(1)))
+
+
+def churn_outcome_backtest(
+    spark: SparkSession,
+    source_dir: str,
+    snapshot: str = rfm.DEFAULT_SNAPSHOT,
+    horizon_days: int = 180,
+    settings: churn.BoostSettings = churn.FULL_MODEL,
+) -> DataFrame:
+    """Fit on what was known two horizons before the snapshot, score at one horizon before it.
+
+    Labels are what persons did next, not how long ago they last ordered, so the
+    area under the ROC curve, written to ``results/churn_outcome_auc``, is that of a
+    real forecast.
+    """
+    facts = cut_lineage(delivered(fact_from(Tables(spark, source_dir))))
+    day = dt.datetime.fromisoformat(snapshot)
+    first, second = (str(day - dt.timedelta(days=k * horizon_days)) for k in (2, 1))
+    fit = lambda: churn.train_churn_model(cut_lineage(known_at(facts, first, horizon_days)), settings=settings)
+    model = kept_model(spark, source_dir, ("outcome", first, horizon_days, settings), fit)
+    scored = cut_lineage(churn.score(model, known_at(facts, second, horizon_days)))
+    auc = float(churn.roc_auc(scored))
+    write_csv(spark.createDataFrame([(first, second, auc)], "fitted_at string, scored_at string, auc double"), output_path(spark, "results", "churn_outcome_auc"))
+    return scored.select("customer_unique_id", "recency_days", "frequency", "churned", "churn_probability")

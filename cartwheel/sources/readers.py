@@ -18,8 +18,22 @@ from cartwheel.session import path_exists
 from cartwheel.sources.schemas import RAW_TABLES, REQUIRED, SCHEMAS
 
 
-#: Tables whose quoted fields may span lines.
-MULTI_LINE = frozenset({"order_reviews"})
+#: Names that exports use for the tables, as in ``market_orders_dataset.csv``.
+EXPORT_NAMES = {
+    "shop_orders": "orders",
+    "order_items": "order_items",
+    "order_payments": "order_payments",
+    "order_reviews": "order_reviews",
+    "shop_customers": "customers",
+    "shop_products": "products",
+    "shop_sellers": "sellers",
+}
+#: Stands for a quoted empty field while CSV is read; an unquoted one is null.
+_EMPTY = "\x01"
+
+
+class MissingTableError(FileNotFoundError):
+    """The file of a required table is absent."""
 
 
 class MissingColumnError(ValueError):
@@ -52,44 +66,40 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _csv_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Header CSV with RFC 4180 quoting; unquoted empty fields are null, quoted ones empty text.
+
+    Quoted fields may hold line breaks, so each file is one task. Tables listed in
+    the setting ``spark.cartwheel.csv.singleLine`` (names with commas between) have
+    none, and their files are split.
+    """
+    split = spark.conf.get("spark.cartwheel.csv.singleLine", "").replace(" ", "").split(",")
+    options = {"header": True, "multiLine": name not in split, "escape": '"', "mode": "FAILFAST", "nullValue": "", "emptyValue": _EMPTY}
+    options |= {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    header = spark.read.options(**options).csv(path).columns
+    text = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).options(**options).csv(path)
     declared = {f.name: f.dataType for f in SCHEMAS.get(name, T.StructType([])).fields}
-    # Timestamps are read as text and cast, which takes every ISO form.
-    as_text = (T.TimestampNTZType, T.TimestampType)
-    kind = lambda c: T.StringType() if isinstance(declared.get(c), as_text) else declared.get(c, T.StringType())
-    return T.StructType([T.StructField(c, kind(c), True) for c in header])
+    columns = []
+    for c in header:
+        value = F.col(f"`{c}`")
+        if isinstance(declared.get(c, T.StringType()), T.StringType):
+            columns.append(F.when(value == _EMPTY, "").otherwise(value).alias(c))
+        else:
+            columns.append(F.when(value != _EMPTY, value).cast(declared[c]).alias(c))
+    return check_required(text.select(*columns), name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Header CSV with RFC 4180 quoting.
+def named_file(spark: SparkSession, source_dir: str, name: str, prefix: str | None = None) -> str | None:
+    """Path of a table whose file isn't called after it.
 
-    Only tables with free text (``MULTI_LINE``) may have line breaks within a
-    field; the files of all others are split between tasks.
-    """
-    schema = _csv_schema(spark, path, name)
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", name in MULTI_LINE)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    return conform(df, name)
-
-
-def named_file(spark: SparkSession, source_dir: str, name: str) -> str | None:
-    """Path of a table whose file has a name of its own.
-
-    The setting ``spark.cartwheel.file.<table>`` gives the file's name within the
-    source folder, such as ``market_orders_dataset.csv`` for ``shop_orders``.
+    The setting ``spark.cartwheel.file.<table>`` gives a file's name within the
+    source folder. A ``prefix``, or the setting ``spark.cartwheel.filePrefix``, stands
+    for exports called ``<prefix>_<name>_dataset.csv``, see :data:`EXPORT_NAMES`.
     """
     file = spark.conf.get(f"spark.cartwheel.file.{name}", None)
+    prefix = prefix or spark.conf.get("spark.cartwheel.filePrefix", None)
+    if not file and prefix and name in EXPORT_NAMES:
+        file = f"{prefix}_{EXPORT_NAMES[name]}_dataset.csv"
     return posixpath.join(source_dir.rstrip("/"), file) if file else None
 
 
@@ -98,17 +108,19 @@ def detect_format(spark: SparkSession, source_dir: str, name: str) -> str:
     return "parquet" if path_exists(spark, table_path(source_dir, name, "parquet")) else "csv"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None, prefix: str | None = None) -> DataFrame:
     """Read one input table ``<source_dir>/<name>.<fmt>`` with its declared schema.
 
     ``fmt=None`` picks Parquet when present and header CSV otherwise.
     """
-    path = named_file(spark, source_dir, name)
+    path = named_file(spark, source_dir, name, prefix)
     if path:
         fmt = "csv" if path.endswith((".csv", ".csv.gz")) else "parquet"
     else:
         fmt = fmt or detect_format(spark, source_dir, name)
         path = table_path(source_dir, name, fmt)
+    if not path_exists(spark, path):
+        raise MissingTableError(f"table {name!r} has no file {path}")
     if fmt == "csv":
         return read_csv_table(spark, path, name)
     return conform(spark.read.parquet(path), name)
@@ -122,15 +134,16 @@ def read_raw(spark: SparkSession, source_dir: str, fmt: str | None = None) -> di
 class Tables:
     """Lazy, cached access to the inputs of one source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None, prefix: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.prefix = prefix
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.source_dir, name, self.fmt)
+            self._frames[name] = read_table(self.spark, self.source_dir, name, self.fmt, self.prefix)
         return self._frames[name]
 
     @property

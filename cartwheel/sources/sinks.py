@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
@@ -24,10 +25,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace the header CSV result at ``path``; text with commas, quotes or
-    line breaks is quoted, quotes doubled.  Returns the data-row count."""
+    line breaks is quoted, quotes doubled, fractions of a second are kept.
+    Returns the data-row count."""
     obs = Observation()
+    # As text, timestamps have a fraction only where there is one.
+    text = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema if isinstance(f.dataType, TimestampNTZType)}
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        df.withColumns(text).observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
@@ -37,7 +41,6 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
     return int(obs.get["rows"])
@@ -50,6 +53,5 @@ def read_csv_result(spark, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )

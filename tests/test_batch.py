@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import duckdb_sql as sql
-from cartwheel.plans import batch, marts, monitoring
-from cartwheel.sources.readers import MissingColumnError, read_table
+from cartwheel.plans import batch, churn, marts, monitoring, release
+from cartwheel.operators.churn import BASIC_MODEL, BoostSettings
+from cartwheel.sources.readers import EXPORT_NAMES, MissingColumnError, MissingTableError, read_table
+from cartwheel.sources.sinks import write_csv
 
 from marketplace_data import assert_same_rows, compare_with_sql, data_dir
 
@@ -64,9 +66,9 @@ def test_publish_marts_writes_job_outputs(spark, scratch):
     out = tempfile.mkdtemp(dir=scratch)
     counts = {r.table_name: r.row_count for r in batch.publish_marts(spark, src, out).collect()}
     assert set(counts) == set(batch.MART_TABLES)
-    fact = spark.read.parquet(os.path.join(out, "marts", "fact_orders"))
+    fact = batch.stored_mart(spark, "fact_orders", out)
     assert fact.count() == counts["fact_orders"] == marts.fact_orders(spark, src).count()
-    monthly = spark.read.parquet(os.path.join(out, "marts", "fct_monthly_revenue"))
+    monthly = batch.stored_mart(spark, "fct_monthly_revenue", out)
     assert sorted(monthly.collect()) == sorted(marts.monthly_revenue(spark, src).collect())
     # A rerun replaces the tables with the same contents.
     again = {r.table_name: r.row_count for r in batch.publish_marts(spark, src, out).collect()}
@@ -148,11 +150,12 @@ def test_end_to_end_runs_every_step(spark, scratch):
     out = tempfile.mkdtemp(dir=scratch)
     rows = [tuple(r) for r in batch.end_to_end_refresh(spark, src, out).collect()]
     assert rows == [(step, i, "ok") for i, step in enumerate(batch.STEPS, start=1)]
-    for part in ("marts/fact_orders", "results/forecast", "results/churn_predictions",
+    out = release.current(spark, "refresh", out)
+    for part in ("results/forecast", "results/churn_predictions",
                  "results/cohort_retention", "models/churn_model"):
         assert os.path.exists(os.path.join(out, part)), part
     preds = spark.read.parquet(os.path.join(out, "results", "churn_predictions"))
-    assert preds.count() == spark.read.parquet(os.path.join(out, "marts", "rfm_segments")).count()
+    assert preds.count() == batch.stored_mart(spark, "rfm_segments", out).count()
 
 
 def test_report_files_round_trip(spark, scratch):
@@ -191,3 +194,65 @@ def test_approximate_category_orders_within_bounds(spark, duck, dataset):
         assert (g.total_revenue, g.total_freight) == (revenue, freight)
         est = g.approx_order_count
         assert est == orders if orders < 100 else abs(est - orders) <= 0.05 * orders
+
+
+def test_a_stopped_run_leaves_the_old_tables_current(spark, scratch, monkeypatch):
+    src, out = data_dir("sf0.001"), tempfile.mkdtemp(dir=scratch)
+    with pytest.raises(release.NoReleaseError):
+        batch.stored_mart(spark, "rfm_segments", out)
+    batch.publish_marts(spark, src, out, snapshot="2024-06-30 00:00:00")
+    days = lambda: batch.stored_mart(spark, "rfm_segments", out).selectExpr("sum(recency_days)").first()[0]
+    before = days()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batch.profitability, "category_profitability", stop)
+        with pytest.raises(RuntimeError):
+            batch.publish_marts(spark, src, out, snapshot="2024-07-01 00:00:00")
+    assert days() == before
+    batch.publish_marts(spark, src, out, snapshot="2024-07-01 00:00:00")
+    assert days() == before + batch.stored_mart(spark, "rfm_segments", out).count()
+
+
+def test_a_dated_release_has_all_outputs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batch.churn.train_churn_model, "__defaults__", (*batch.churn.train_churn_model.__defaults__[:2], BoostSettings(max_iter=3), 1000))
+    src, out = data_dir("sf0.001"), tempfile.mkdtemp(dir=scratch)
+    first, second = ({r.output_name: r for r in batch.dated_release(spark, src, day, out).collect()} for day in ("2024-03-31 00:00:00", "2024-04-03 00:00:00"))
+    assert list(first) == [*batch.MART_TABLES, *batch.RESULTS]
+    for name, r in first.items():
+        assert second[name].row_count == r.row_count > 0
+        assert (name in ("rfm_segments", "churn_predictions")) == (r.recency_total is not None)
+        assert r.recency_total is None or second[name].recency_total == r.recency_total + 3 * r.row_count
+
+
+def test_exports_are_found_by_prefix_and_give_the_same_marts(spark, scratch):
+    src, folder, out = data_dir("odd"), tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    for table, name in EXPORT_NAMES.items():
+        write_csv(read_table(spark, src, table), os.path.join(folder, f"shop_{name}_dataset.csv"))
+    found = {r.table_name: r for r in batch.refresh_from_exports(spark, folder, "shop", out_dir=out).collect()}
+    assert found["rfm_segments"].control_total == found["fct_monthly_revenue"].control_total > 0
+    rows = {name: sorted(map(str, batch.stored_mart(spark, name, out).collect())) for name in ("dim_customers", "dim_products", "fct_category_profitability", "fact_orders")}
+    batch.publish_marts(spark, src, out)
+    assert rows == {name: sorted(map(str, batch.stored_mart(spark, name, out).collect())) for name in rows}
+    with pytest.raises(MissingTableError, match="shop_orders"):
+        batch.refresh_from_exports(spark, folder, "other", out_dir=out)
+
+
+def test_csv_tells_null_from_empty_and_keeps_line_breaks(spark, tmp_path):
+    path = tmp_path / "shop_customers.csv"
+    path.write_bytes('customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\na,"",01234,"São\r\n""Luís"" ", SP\nb,,"",x,\n'.encode())
+    rows = read_table(spark, str(tmp_path), "shop_customers").orderBy("customer_id").collect()
+    assert [tuple(r) for r in rows] == [("a", "", "01234", 'São\r\n"Luís" ', " SP"), ("b", None, "", "x", None)]
+
+
+def test_outcome_backtest_labels_who_came_back(spark, duck):
+    got = churn.churn_outcome_backtest(spark, data_dir("sf0.01"), settings=BASIC_MODEL.__class__(max_iter=5)).collect()
+    want = duck("sf0.01").sql(f"""
+        WITH f AS (SELECT * FROM ({sql.FACT_ORDERS_SQL}) WHERE is_delivered = 1)
+        SELECT customer_unique_id, count(*), max(CASE WHEN customer_unique_id IN (SELECT customer_unique_id FROM f
+            WHERE order_purchase_timestamp >= '2024-01-02' AND order_purchase_timestamp < '2024-06-30') THEN 0 ELSE 1 END)
+        FROM f WHERE order_purchase_timestamp < '2024-01-02' GROUP BY 1""").fetchall()
+    assert sorted((r.customer_unique_id, r.frequency, r.churned) for r in got) == sorted(want)
+    assert all(0 <= r.churn_probability <= 1 for r in got)

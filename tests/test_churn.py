@@ -155,3 +155,12 @@ def test_split_quotas_for_any_class_sizes(spark, churned, retained):
         assert abs(got.get((cls, 1), 0) - 0.2 * size) <= 1
         assert got.get((cls, 1), 0) + got.get((cls, 0), 0) == size
     assert abs(got.get((1, 1), 0) + got.get((0, 1), 0) - 0.2 * (churned + retained)) <= 1
+
+
+def test_persons_with_equal_features_are_drawn_independently(spark, monkeypatch):
+    drawn = []
+    cut = churn.cut_lineage
+    monkeypatch.setattr(churn, "cut_lineage", lambda df: drawn.append(cut(df)) or drawn[-1])
+    rows = spark.range(4000).selectExpr("cast(id as string) as customer_unique_id", *[f"1.0D as {c}" for c in churn.FEATURES], "cast(id % 2 as int) as churned")
+    churn.train_churn_model(rows, settings=churn.BoostSettings(max_iter=1), training_rows=1000)
+    assert 800 < drawn[-1].count() < 1200

@@ -57,7 +57,7 @@ def test_elapsed_days_ignores_daylight_saving(spark):
 
 def test_approximate_scores_take_any_id(spark):
     people = spark.range(5000).selectExpr("concat('cust-', lpad(id, 6, '0')) customer_unique_id", "cast(id * 7 % 400 as int) recency_days", "if(id % 20 = 0, 2L, 1L) frequency", "cast(id % 9 as decimal(18,2)) monetary", "timestamp_ntz'2024-01-01' last_order", "1.0D clv_proxy")
-    near, exact = approx_rfm_scores(people, sample_rows=3000), rfm_scores(people)
+    near, exact = approx_rfm_scores(people), rfm_scores(people)
     both = near.alias("a").join(exact.alias("b"), "customer_unique_id")
     for c in ("r_score", "f_score", "m_score"):
         off = both.select(F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))), F.avg((F.col(f"a.{c}") != F.col(f"b.{c}")).cast("int"))).first()
