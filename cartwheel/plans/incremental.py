@@ -4,43 +4,71 @@ Raw rows arrive in numbered batches (any split of the five order inputs; a
 child row may come before or after its order).  ``merge_fact_batch``:
 
 1. stages the batch's raw rows under ``raw/<table>/batch_id=N`` (overwrite,
-   so replaying a batch never duplicates rows);
+   so replaying a batch never duplicates rows), dealt to buckets by order id, or
+   by customer id for customers and for a list of which orders each one has;
 2. finds the touched orders: ids present in the batch, plus orders whose
    customer row arrived in it;
-3. recomputes the fact rows of just those orders from every staged row so
-   far (orders and customers: latest version of each key; child rows: all
-   rows), semi-joining each staged table to the touched ids first;
+3. recomputes the fact rows of just those orders from the staged rows so far
+   (orders and customers: latest version of each key; child rows: all rows),
+   reading only the buckets that the touched ids are in;
 4. appends the recomputed rows, and tombstones for touched orders that no
    longer qualify, to ``fact_log/batch_id=N``;
 5. records progress (``_progress/batch_id=N``) last.
 
 The current table is the latest logged row per order that is not a
-tombstone (merge on read).  Every step overwrites only its own batch folder,
-so rerunning a batch, or resuming after a stop part-way through one, ends in
-the same table.
+tombstone (merge on read). Every :data:`COMPACT_EVERY` merges the table is written
+as a whole, and only later parts of the log are read from then on.  Every step
+overwrites only its own batch folder, so rerunning a batch, or resuming after a
+stop part-way through one, ends in the same table.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartwheel.operators.fact import FACT_COLUMNS, build_fact_orders
+from cartwheel.plans import release
 from cartwheel.session import cut_lineage, path_exists
 from cartwheel.sources.readers import conform
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.streaming.jobs import latest_by_key
 
+#: Buckets of staged rows. Large stores want thousands; a store must keep the number it was made with.
+BUCKETS = 16
+#: Merges after which the fact table is written as a whole.
+COMPACT_EVERY = 16
+
+_CUSTOMER_ORDERS = "orders_of_customers"
+
 INPUTS = ("shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers")
 
 
-def _staged(spark: SparkSession, store: str, table: str) -> DataFrame:
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _stage(rows: DataFrame, store: str, table: str, batch_id: int, key: str) -> None:
+    # Ranges keep each bucket in few files, yet split a bucket that is too large for one task.
+    dealt = rows.withColumn("bucket", F.coalesce(_bucket(key), F.lit(0)))
+    dealt.repartitionByRange("bucket", key).write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(store, "raw", table, f"batch_id={batch_id}"))
+
+
+def _buckets(keys: DataFrame) -> list[int]:
+    """Buckets that the keys, the table's only column, are in: at most :data:`BUCKETS`."""
+    return [r[0] for r in keys.select(_bucket(keys.columns[0]).alias("b")).distinct().collect() if r[0] is not None]
+
+
+def staged(spark: SparkSession, store: str, table: str, keys: DataFrame) -> DataFrame:
+    """Staged rows whose key is in ``keys``, from the buckets of these keys only."""
+    schema = StructType([*SCHEMAS[table].fields, StructField("batch_id", IntegerType()), StructField("bucket", IntegerType())])
     path = posixpath.join(store, "raw", table)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[table]).withColumn("batch_id", F.lit(0))
-    return spark.read.parquet(path)
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.where(F.col("bucket").isin(_buckets(keys))).drop("bucket").join(keys, keys.columns[0], "left_semi")
 
 
 def _latest_version(df: DataFrame, key: str) -> DataFrame:
@@ -65,47 +93,28 @@ def merge_fact_batch(spark: SparkSession, batch: dict[str, DataFrame], store: st
     """Merge one batch of raw rows into the fact store; False if it was already merged."""
     if batch_done(spark, store, batch_id):
         return False
+    now = {}
     for table in INPUTS:
         rows = batch.get(table)
         if rows is None:
             rows = spark.createDataFrame([], SCHEMAS[table])
-        conform(rows, table).write.mode("overwrite").parquet(
-            posixpath.join(store, "raw", table, f"batch_id={batch_id}")
-        )
-    staged = {t: _staged(spark, store, t) for t in INPUTS}
-    now = {t: staged[t].where(F.col("batch_id") == batch_id) for t in INPUTS}
+        now[table] = conform(rows, table).select(*SCHEMAS[table].names)
+        _stage(now[table], store, table, batch_id, "customer_id" if table == "shop_customers" else "order_id")
+    _stage(now["shop_orders"].select("customer_id", "order_id"), store, _CUSTOMER_ORDERS, batch_id, "customer_id")
     # Orders touched by this batch: ids in any of its order tables, plus every
     # staged order of a customer whose row arrived now.  Only these orders are
     # versioned, rolled up and rewritten, so the shuffles scale with the batch.
-    arrived_customers = now["shop_customers"].select("customer_id").distinct()
-    touched = (
-        now["shop_orders"].select("order_id")
-        .unionByName(now["order_items"].select("order_id"))
-        .unionByName(now["order_payments"].select("order_id"))
-        .unionByName(now["order_reviews"].select("order_id"))
-        .unionByName(
-            staged["shop_orders"].join(arrived_customers, "customer_id", "left_semi").select("order_id")
-        )
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-    )
-    touched = cut_lineage(touched)
-
-    def only_touched(df: DataFrame) -> DataFrame:
-        return df.join(touched, "order_id", "left_semi").drop("batch_id")
-
-    orders = _latest_version(staged["shop_orders"].join(touched, "order_id", "left_semi"), "order_id")
-    needed = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    customers = _latest_version(
-        staged["shop_customers"].join(needed, "customer_id", "left_semi"), "customer_id"
-    )
-    rebuilt = build_fact_orders(
-        orders,
-        only_touched(staged["order_items"]),
-        only_touched(staged["order_payments"]),
-        only_touched(staged["order_reviews"]),
-        customers,
-    )
+    arrived_customers = cut_lineage(now["shop_customers"].select("customer_id").distinct())
+    touched = reduce(DataFrame.unionByName, [now[t].select("order_id") for t in INPUTS if t != "shop_customers"])
+    known = spark.read.schema("customer_id string, order_id string, bucket int").parquet(posixpath.join(store, "raw", _CUSTOMER_ORDERS))
+    theirs = known.where(F.col("bucket").isin(_buckets(arrived_customers))).join(arrived_customers, "customer_id", "left_semi").select("order_id")
+    touched = cut_lineage(touched.unionByName(theirs).where(F.col("order_id").isNotNull()).distinct())
+
+    orders = _latest_version(staged(spark, store, "shop_orders", touched), "order_id")
+    needed = cut_lineage(orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
+    customers = _latest_version(staged(spark, store, "shop_customers", needed), "customer_id")
+    children = [staged(spark, store, t, touched).drop("batch_id") for t in ("order_items", "order_payments", "order_reviews")]
+    rebuilt = build_fact_orders(orders, *children, customers)
     live = rebuilt.withColumn("_deleted", F.lit(False))
     gone = touched.join(rebuilt.select("order_id"), "order_id", "left_anti")
     tombstones = gone.select(
@@ -121,15 +130,36 @@ def merge_fact_batch(spark: SparkSession, batch: dict[str, DataFrame], store: st
     spark.createDataFrame([(batch_id,)], "merged int").write.mode("overwrite").parquet(
         posixpath.join(store, "_progress", f"batch_id={batch_id}")
     )
+    if _merges(spark, store) % COMPACT_EVERY == 0:
+        compact(spark, store)
     return True
 
 
+def compact(spark: SparkSession, store: str) -> None:
+    """Write the current table as a whole, so that readers need only later parts of the log."""
+    merges = _merges(spark, store)
+    folder = release.begin(spark, "fact", store)
+    current_fact(spark, store).write.parquet(posixpath.join(folder, f"batch_id={merges}"))
+    release.complete(spark, folder)
+
+
+def _log(spark: SparkSession, store: str) -> DataFrame:
+    """The newest whole table and what was logged after it."""
+    log = spark.read.parquet(posixpath.join(store, "fact_log"))
+    try:
+        whole = spark.read.parquet(release.current(spark, "fact", store))
+    except release.NoReleaseError:
+        return log
+    merges = whole.agg(F.max("batch_id")).first()[0] or 0
+    return log.where(F.col("batch_id") > merges).unionByName(whole.withColumn("_deleted", F.lit(False)))
+
+
 def current_fact(spark: SparkSession, store: str) -> DataFrame:
     """The stored fact table: latest logged row per order, tombstones removed."""
     log_path = posixpath.join(store, "fact_log")
     if not path_exists(spark, log_path):
         return build_fact_orders(*[spark.createDataFrame([], SCHEMAS[t]) for t in INPUTS])
-    latest = latest_by_key(spark.read.parquet(log_path), "order_id")
+    latest = latest_by_key(_log(spark, store), "order_id")
     return latest.where(~F.col("_deleted")).select(*FACT_COLUMNS)
 
 

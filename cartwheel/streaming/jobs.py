@@ -150,29 +150,28 @@ def stream_delivered_gmv(
     max_files: int | None = None,
     orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Monthly delivered GMV from streamed payments joined to the order table."""
+    """Monthly delivered GMV from streamed payments and the order table.
+
+    Payments are kept per order and meet the orders when the totals are read, so a
+    payment that comes before its order, or before the delivery, counts once the
+    order is delivered.
+    """
     home = stream_home(spark, "delivered_gmv", source_dir, glob, out_dir)
-    log = posixpath.join(home, "monthly_gmv_log")
-    lookup = (orders if orders is not None else read_table(spark, source_dir, "shop_orders")).where(
-        F.col("order_status") == "delivered"
-    ).select("order_id", month_key("order_purchase_timestamp").alias("order_month"))
+    log = posixpath.join(home, "order_payments_log")
     payments = read_stream(spark, source_dir, "order_payments", glob, max_files)
-    monthly = (
-        payments.join(lookup, "order_id")
-        .groupBy("order_month")
-        .agg(
-            F.sum("payment_value").cast("decimal(38,2)").alias("gmv"),
-            F.count(F.lit(1)).alias("payment_rows"),
-        )
-    )
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast("decimal(38,2)").alias("gmv"), F.count(F.lit(1)).alias("payment_rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, log, batch_id)
 
-    _run(monthly.writeStream.outputMode("update").foreachBatch(handle), posixpath.join(home, "_checkpoint"))
+    _run(paid.writeStream.outputMode("update").foreachBatch(handle), posixpath.join(home, "_checkpoint"))
     if not path_exists(spark, log):
         return spark.createDataFrame([], "order_month string, gmv decimal(38,2), payment_rows bigint")
-    return latest_by_key(spark.read.parquet(log), "order_month").select("order_month", "gmv", "payment_rows")
+    table = orders if orders is not None else read_table(spark, source_dir, "shop_orders")
+    delivered = table.where(F.col("order_status") == "delivered").select("order_id", month_key("order_purchase_timestamp").alias("order_month"))
+    return latest_by_key(spark.read.parquet(log), "order_id").join(delivered, "order_id").groupBy("order_month").agg(
+        F.sum("gmv").cast("decimal(38,2)").alias("gmv"), F.sum("payment_rows").alias("payment_rows")
+    )
 
 
 # --- per-order review rollup ----------------------------------------------------

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.fact import FACT_COLUMNS, build_fact_orders
-from cartwheel.plans.incremental import INPUTS, current_fact, merge_batches, merge_fact_batch
+from cartwheel.plans import incremental
+from cartwheel.plans.incremental import INPUTS, current_fact, merge_batches, merge_fact_batch, staged
 from cartwheel.sources.readers import read_table
 
 from marketplace_data import assert_same_rows, data_dir, rows_of_spark
@@ -59,3 +60,22 @@ def test_status_change_removes_order(spark, scratch):
     changed = {"shop_orders": one.withColumn("order_status", F.lit("canceled"))}
     merge_fact_batch(spark, changed, store, 2)
     assert current_fact(spark, store).where(F.col("order_id") == oid).count() == 0
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, scratch):
+    store = tempfile.mkdtemp(dir=scratch)
+    tables = {t: read_table(spark, data_dir("sf0.001"), t) for t in INPUTS}
+    merge_fact_batch(spark, tables, store, 1)
+    one = tables["shop_orders"].select("order_id").limit(1)
+    assert len(incremental._buckets(one)) == 1
+    scan = staged(spark, store, "order_items", one)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in scan or "PartitionFilters: [(bucket" in scan
+
+
+def test_compacted_and_plain_logs_give_the_same_table(spark, scratch, monkeypatch):
+    batches = _split(spark, data_dir("sf0.001"), 3, "c")
+    rows = []
+    for every in (2, 100):
+        monkeypatch.setattr(incremental, "COMPACT_EVERY", every)
+        rows.append(rows_of_spark(merge_batches(spark, batches, tempfile.mkdtemp(dir=scratch)), list(FACT_COLUMNS)))
+    assert_same_rows(*rows)

@@ -133,3 +133,14 @@ def test_orders_ingest_quarantines_invalid_rows(spark, feed, scratch):
         "missing purchase time",
         "unknown status",
     }
+
+
+def test_payments_before_delivery_count_once_delivered(spark, feed, scratch):
+    src, out = data_dir("sf0.001"), tempfile.mkdtemp(dir=scratch)
+    split_table(src, "order_payments", 1, feed)
+    orders = read_table(spark, src, "shop_orders")
+    run = lambda table: jobs.stream_delivered_gmv(spark, feed, out, glob="order_payments-*.parquet", orders=table)
+    # The payments arrive while every order is still on its way.
+    assert run(orders.withColumn("order_status", F.lit("shipped"))).count() == 0
+    want = read_table(spark, src, "order_payments").join(orders.where("order_status = 'delivered'"), "order_id").selectExpr("sum(payment_value)").first()[0]
+    assert run(orders).selectExpr("sum(gmv)").first()[0] == want
