@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cartwheel.llm.suffixes import first_equal
-from cartwheel.llm.text import lean, prefix_hash, rolling_hash, slices, span_hash
+from cartwheel.llm.text import lean, prefix_hash, rolling_hash, slices, span_hash, unused
 from cartwheel.session import cut_lineage, output_path
 
 #: Bytes of a string that must not occur twice, and of the anchors within it.
@@ -318,16 +319,24 @@ def report(docs: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(StringType())
+def _decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Text of UTF-8 bytes, without characters that are cut in two."""
+    for batch in batches:
+        yield pa.array([None if kept is None else kept.as_py().decode("utf-8", errors="ignore") for kept in batch], pa.string())
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages, and without documents of which nothing is left.
 
     Characters that a removed passage cuts in two go as well. Other columns stay
-    as they are.
+    as they are, whatever their names. Null and short texts stay; of rows that
+    share id and text, either all stay or none.
     """
     listed, changed = find(docs)
-    text = F.udf(lambda kept: bytes(kept).decode("utf-8", errors="ignore"))
-    news = changed.select("id", "print", text("kept").alias("_kept")).unionByName(listed.where("copy").select("id", "print", F.lit("").alias("_kept")).distinct())
-    news = news.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "_kept")
-    same = (F.coalesce(docs.doc_id.cast("long"), F.lit(_LAST)) == F.col("_id")) & (F.xxhash64(F.coalesce(docs.text, F.lit(""))) == F.col("_print"))
-    joined = docs.join(news, same, "left").where("_kept is null or _kept <> ''")
-    return joined.select(*[F.coalesce("_kept", docs.text).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    kept, at, own = (unused(docs, name) for name in ("_kept", "_id", "_print"))
+    news = changed.select("id", "print", _decoded("kept").alias(kept)).unionByName(listed.where("copy").select("id", "print", F.lit("").alias(kept)).distinct())
+    news = news.select(F.col("id").alias(at), F.col("print").alias(own), kept)
+    same = (F.coalesce(docs.doc_id.cast("long"), F.lit(_LAST)) == F.col(at)) & (F.xxhash64(F.coalesce(docs.text, F.lit(""))) == F.col(own))
+    joined = docs.join(news, same, "left").where(F.col(kept).isNull() | (F.col(kept) != ""))
+    return joined.select(*[F.coalesce(kept, docs.text).alias("text") if c == "text" else docs[c] for c in docs.columns])

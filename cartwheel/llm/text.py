@@ -15,6 +15,7 @@ from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Texts are processed in slices of about this many bytes.
 SLICE_BYTES = 1 << 18
@@ -40,6 +41,14 @@ def lean(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     return task
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (a bijection), so that nearby inputs spread out."""
     x = values.astype(np.uint64, copy=True)
