@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: filter, deduplicate and pack the documents.
 
 Each stage takes the documents that the one before kept and is written before
-the next one starts, so a stage that fails can run again from its input.
+the next one starts, so a stage that fails can run again from its input. All stages
+take null and empty texts, repeated rows and ids, and empty tables.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import near_duplicates, packing, quality_classifier, quality_rules, queries, repeated_passages
-from cartwheel.session import output_path
+from cartwheel.session import output_path, remove_own
 
 #: Documents with a lower probability of being good are dropped.
 LEAST_QUALITY = 0.3
 
 
 def classify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the compression classifier takes for bad text."""
+    """Drop documents that the compression classifier takes for bad text, null and empty ones included."""
     model = quality_classifier.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= LEAST_QUALITY)
 
@@ -30,7 +31,7 @@ def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies, repeated rows included."""
     return near_duplicates.keep_one(docs, words=5)
 
 
@@ -54,10 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+    """Apply all stages to the documents in ``folder``.
+
+    Returns where each piece of a document lies in the training sequences. The texts
+    that were packed stay beside it, in ``corpus-<id>/documents`` under the output
+    folder; what earlier stages stored is deleted once the next stage is done.
+    """
     out = output_path(spark, f"corpus-{uuid.uuid4().hex}")
+    places = [f"{out}/{name}" for name in ("classified", "good", "distinct", "documents", "sequences")]
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{k}")
-        docs = spark.read.parquet(f"{out}/{k}")
+        stage(spark, docs, folder).write.parquet(places[k])
+        docs = spark.read.parquet(places[k])
+        if 0 < k < len(STAGES) - 1:
+            remove_own(spark, places[k - 1])
     return docs
