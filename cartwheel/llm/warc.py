@@ -28,6 +28,8 @@ from pyspark.sql.types import StringType
 
 #: A file is closed once it has this many compressed bytes.
 FILE_BYTES = 256 << 20
+#: Files are read back in a task each, up to this number of tasks.
+MOST_TASKS = 10_000
 
 _DATE = "1970-01-01T00:00:00Z"
 _MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -188,7 +190,9 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     files = spark.read.parquet(f"{folder}/_manifest").select("file")
-    return files.repartition("file").mapInArrow(load, _RECORDS)
+    # By number, as Spark would merge partitions of a table as small as the manifest.
+    tasks = min(max(1, files.count()), MOST_TASKS)
+    return files.repartition(tasks).mapInArrow(load, _RECORDS)
 
 
 def new_folder(root: str) -> str:
