@@ -6,16 +6,14 @@ its place in that order. Vectors that are close see the pivots in a similar
 order, so a query ranks the vectors by the footrule distance between the two
 orders and compares only the best of them by their true distance.
 
-The index lies in blocks over the cluster. Queries visit all blocks in chunks of
-bounded size, and each block answers with its nearest vectors, so neither a task
-nor the driver ever holds more than a block and a chunk. Equal vectors are
-indexed once, with the smallest ids that hold them.
+Index and queries are dealt to blocks and chunks of bounded size. Every chunk meets
+every block in a task of its own, which answers with the block's nearest vectors, so
+no task holds more than a block and a chunk, and only the pivots pass through the
+driver. Equal vectors are indexed, and looked for, once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -36,13 +34,13 @@ BLOCK_ROWS = 8192
 CHUNK_QUERIES = 8192
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    flat = pa.concat_arrays([c.flatten() for c in column.chunks]).to_numpy(zero_copy_only=False)
     return flat.reshape(len(column), -1)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Distinct usable vectors (``key, vector``, smallest ids): no nulls, NaN, infinities or zeros only."""
+    """Rows whose vector has no nulls, NaN or infinities, and not only zeros."""
     good = "vector is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     return vectors.where(good)
 
@@ -94,6 +92,13 @@ class _Block:
         return best, score
 
 
+def _dealt(rows: DataFrame, key: str, own: str, parts: int, met: str, others: int) -> DataFrame:
+    """``rows`` in ``parts`` parts, numbered in ``own``, with a copy for each of the ``others`` that they meet."""
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(own)
+    copies = rows.select("*", part, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(met))
+    return copies.repartition(parts * others, "block", "chunk")
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS, prefix: int = PREFIX, compared: float = COMPARED) -> DataFrame:
     """The ``k`` nearest vectors found for every query.
 
@@ -105,35 +110,32 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PI
     """
     doubles = lambda df: _usable(df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")))
     rows = cut_lineage(index(doubles(vectors), k))
-    asked = cut_lineage(doubles(queries).groupBy("vector").agg(F.min("vec_id").alias("query"), F.collect_set("vec_id").alias("query_ids")))
+    asked = cut_lineage(doubles(queries).groupBy("vector").agg(F.min("vec_id").alias("query")))
     sample = rows.orderBy(F.xxhash64("key"), "key").limit(4 * pivots).select("vector").collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = _spread(np.array([r.vector for r in sample]), pivots)
-    kept = min(prefix, len(points))
-    chunks = max(1, ceil(asked.count() / CHUNK_QUERIES))
-    blocks = rows.repartition(max(1, ceil(rows.count() / BLOCK_ROWS)))
-
-    def answers(chunk: int) -> DataFrame:
-        own = asked.where(F.pmod(F.xxhash64("query"), F.lit(chunks)) == chunk).select("query", "vector").collect()
-        ids, wanted = [r.query for r in own], np.array([r.vector for r in own]).reshape(len(own), -1)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            orders = _orders(wanted, points, kept) if len(wanted) else []
-            for batch in batches:
-                block = _Block(_matrix(batch.column("vector")), points, kept)
-                most = max(LEAST_COMPARED, ceil(compared * batch.num_rows))
-                for query, vector, order in zip(ids, wanted, orders, strict=True):
-                    # The query's own row may be among the nearest, hence one more.
-                    best, score = block.nearest(vector, order, k + 1, most)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), batch.column("ids").take(pa.array(best)), pa.array(score)], ["query", "ids", "score"])
-
-        return blocks.select("vector", "ids").mapInArrow(run, "query long, ids array<long>, score double")
-
-    found = reduce(DataFrame.unionByName, [answers(c) for c in range(chunks)])
+    kept, least = min(prefix, len(points)), LEAST_COMPARED
+    chunks, blocks = max(1, ceil(asked.count() / CHUNK_QUERIES)), max(1, ceil(rows.count() / BLOCK_ROWS))
+
+    def meet(chunk: pa.Table, block: pa.Table) -> pa.Table:
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        if chunk.num_rows and block.num_rows:
+            wanted, files = _matrix(chunk["vector"]), _Block(_matrix(block["vector"]), points, kept)
+            most = max(least, ceil(compared * block.num_rows))
+            # The query's own row may be among the nearest, hence one more.
+            found = [files.nearest(v, order, k + 1, most) for v, order in zip(wanted, _orders(wanted, points, kept), strict=True)]
+        near = np.concatenate([np.zeros(0, np.int64), *(best for best, _ in found)])
+        query = np.repeat(np.arange(len(found)), [len(best) for best, _ in found])
+        return pa.table({"query": chunk["query"].take(pa.array(query, pa.int64())), "ids": block["ids"].take(pa.array(near)).cast(pa.list_(pa.field("element", pa.int64()))), "score": np.concatenate([np.zeros(0), *(score for _, score in found)])})
+
+    left = _dealt(asked, "query", "chunk", chunks, "block", blocks).groupBy("block", "chunk")
+    right = _dealt(rows, "key", "block", blocks, "chunk", chunks).groupBy("block", "chunk")
+    found = left.cogroup(right).applyInArrow(meet, "query long, ids array<long>, score double")
     pairs = found.select("query", F.explode("ids").alias("vec_id"), "score")
     # One more than k is enough for every id that shares the query's vector.
-    near = pairs.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))).where(F.col("place") <= k + 1)
-    each = near.join(asked.select("query", F.explode("query_ids").alias("query_id")), "query").where("query_id <> vec_id")
+    near = cut_lineage(pairs.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))).where(F.col("place") <= k + 1))
+    sharing = doubles(queries).withColumnRenamed("vec_id", "query_id").distinct().join(asked, "vector").select("query", "query_id")
+    each = near.join(sharing, "query").where("query_id <> vec_id")
     ranked = each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

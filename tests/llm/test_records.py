@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from cartwheel.llm import chat, licenses, neighbours, quality_classifier, quality_rules, warc
@@ -59,6 +60,29 @@ def test_neighbours_of_a_small_table_are_exact(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+def test_neighbours_by_index_over_blocks_and_chunks(spark, monkeypatch):
+    # Small parts, so that the index picks a fifth of each block and queries meet several blocks.
+    for name, value in {"BLOCK_ROWS": 1000, "CHUNK_QUERIES": 20, "LEAST_COMPARED": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    numbers = np.random.default_rng(4)
+    points = numbers.normal(size=(4000, 24))
+    points[3000:3300] = points[0]
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(points.tolist())], "vec_id long, vector array<double>")
+    rows = neighbours.search(table, table.where("vec_id % 50 = 0"), compared=0.2).orderBy("query_id", "rank").collect()
+    found = {}
+    for r in rows:
+        assert r.score == pytest.approx(math.dist(points[r.query_id], points[r.vec_id]), abs=1e-12)
+        found.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert set(found) == set(range(0, 4000, 50)) and all(f == sorted(f) and len(f) == 10 for f in found.values())
+    hits = 0
+    for q, near in found.items():
+        apart = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        best = sorted((a, k) for k, a in enumerate(apart.tolist()) if k != q)[:10]
+        hits += len({k for _, k in best} & {k for _, k in near})
+    assert hits >= 0.9 * 10 * len(found)
+    assert [k for _, k in found[3050]] == [0, *range(3000, 3009)]
+
+
 def test_licences_by_phrase_and_by_edited_notice(spark):
     notice = next(iter(licenses.NOTICES)).split()
     texts = [None, "", "Under the MIT-license, under the mit license", "under the mit", "x " + " ".join(notice[:8] + ["new"] + notice[8:])]
