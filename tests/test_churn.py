@@ -164,3 +164,18 @@ def test_persons_with_equal_features_are_drawn_independently(spark, monkeypatch)
     rows = spark.range(4000).selectExpr("cast(id as string) as customer_unique_id", *[f"1.0D as {c}" for c in churn.FEATURES], "cast(id % 2 as int) as churned")
     churn.train_churn_model(rows, settings=churn.BoostSettings(max_iter=1), training_rows=1000)
     assert 800 < drawn[-1].count() < 1200
+
+
+def test_equal_rows_are_trained_on_as_one_weighted_row(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 as _label", "id % 10 as x")
+    got = churn.weighted_rows(rows, ["_label", "x"], 10_000, units=100).collect()
+    assert len(got) == 100 and all(r._weight == 100 for r in got)
+    single = churn.weighted_rows(rows, ["_label", "x"], 10_000, units=20_000).collect()
+    assert len(single) == 10_000 and all(r._weight == 1 for r in single)
+
+
+def test_bins_share_rows_and_keep_frequent_values_apart():
+    assert churn.bin_edges([(1.0, 9_000), (2.0, 10), (5.0, 1)]) == [2.0, 5.0]
+    edges = churn.bin_edges([(1.0, 9_000), *[(float(v), 10) for v in range(2, 102)]], bins=11)
+    assert edges == [float(v) for v in range(2, 102, 10)]
+    assert churn.bin_edges([(3.0, 7)]) == [3.0]
