@@ -68,3 +68,19 @@ def test_as_of_snapshot_drops_later_orders(spark):
     )
     assert kept.count() == expect
     assert rfm.rfm_metrics(fact, snapshot).where(F.col("recency_days") < 0).count() > 0
+
+
+def test_quintiles_from_a_few_places_equal_those_of_full_ranks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from cartwheel.operators import ranking
+
+    df = spark.range(5003).select((F.col("id") * F.col("id") % 7).alias("v"), F.format_string("%06d", F.col("id") * 7919 % 5003).alias("pid")).persist()
+    order, sorted_rows, n = [F.col("v"), F.col("pid")], [], df.count()
+    full = ranking.tie_rank(ranking.unique_rank(df, order, "u"), "v", "t")
+    rank = ranking.unique_rank
+    monkeypatch.setattr(ranking, "unique_rank", lambda rows, *a, **k: sorted_rows.append(rows.count()) or rank(rows, *a, **k))
+    unique = ranking.unique_quintile(df, order, [F.col("v"), F.substring("pid", 1, 4)], n)
+    wrong = (unique != ranking.quintile("u", F.lit(n))) | (ranking.tie_quintile(df, "v", n) != ranking.quintile("t", F.lit(n)))
+    assert full.where(wrong).count() == 0 and full.count() == n
+    assert sum(sorted_rows) < n / 10
