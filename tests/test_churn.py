@@ -179,3 +179,18 @@ def test_bins_share_rows_and_keep_frequent_values_apart():
     edges = churn.bin_edges([(1.0, 9_000), *[(float(v), 10) for v in range(2, 102)]], bins=11)
     assert edges == [float(v) for v in range(2, 102, 10)]
     assert churn.bin_edges([(3.0, 7)]) == [3.0]
+
+
+def test_features_need_the_fact_table_only_once(spark):
+    from cartwheel.operators import rfm
+    from cartwheel.plans.marts import fact_from
+    from cartwheel.sources.readers import Tables
+
+    fact = fact_from(Tables(spark, data_dir("sf0.001"))).persist()
+    joined = churn.churn_features(rfm.rfm_metrics(fact), fact)
+    single = churn.churn_features(rfm.rfm_metrics(fact, extra=churn.order_means()))
+    assert single.columns == joined.columns
+    exact = [c for c in joined.columns if c not in ("avg_order_value", "freight_ratio", "avg_review")]
+    assert single.select(exact).exceptAll(joined.select(exact)).isEmpty() and single.count() == joined.count() > 0
+    means = [dict(df.selectExpr("customer_unique_id", "round(avg_order_value, 6) + round(freight_ratio, 6)").collect()) for df in (single, joined)]
+    assert means[0] == pytest.approx(means[1])
