@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.llm import near_duplicates, repeated_passages
+from cartwheel.llm.components import components
 
 DRAW = random.Random(8)
 WORDS = [f"w{k}" for k in range(400)]
@@ -119,3 +120,17 @@ def test_merge_parts_follow_the_windows(spark, rows, monkeypatch):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.groups(docs).count() == repeated_passages.report(docs).count() == 0
+
+
+def test_a_small_graph_stays_in_few_parts(spark):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = components(spark.createDataFrame([(1, 2), (3, 2), (4, 3), (9, 8)], "a long, b long"))
+        assert found.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
