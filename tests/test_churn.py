@@ -194,3 +194,24 @@ def test_features_need_the_fact_table_only_once(spark):
     assert single.select(exact).exceptAll(joined.select(exact)).isEmpty() and single.count() == joined.count() > 0
     means = [dict(df.selectExpr("customer_unique_id", "round(avg_order_value, 6) + round(freight_ratio, 6)").collect()) for df in (single, joined)]
     assert means[0] == pytest.approx(means[1])
+
+
+def _planted(spark, n: int):
+    """Made-up persons with 40 different feature rows between them."""
+    columns = [f"cast(id % 40 * {i + 1} as double) as {c}" for i, c in enumerate(churn.FEATURES)]
+    return spark.range(n).selectExpr("cast(id as string) as customer_unique_id", *columns, "cast(id % 40 > 25 as int) as churned")
+
+
+def test_equal_persons_are_scored_once(spark, monkeypatch):
+    rows = _planted(spark, 2000)
+    model = churn.train_churn_model(rows, settings=churn.BoostSettings(max_iter=3))
+    plain = model.transform(churn._vector_input(rows, churn.FEATURES))
+    expected = {r.customer_unique_id: r.probability[1] for r in plain.select("customer_unique_id", "probability").collect()}
+    stored, cut = [], churn.cut_lineage
+    monkeypatch.setattr(churn, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    for most in (churn.BROADCAST_SCORES, 0):
+        monkeypatch.setattr(churn, "BROADCAST_SCORES", most)
+        scored = churn.score(model, rows)
+        assert scored.columns == [*rows.columns, "churn_probability"]
+        assert dict(scored.select("customer_unique_id", "churn_probability").collect()) == expected
+        assert stored[-1].count() <= 40
