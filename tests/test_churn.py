@@ -215,3 +215,10 @@ def test_equal_persons_are_scored_once(spark, monkeypatch):
         assert scored.columns == [*rows.columns, "churn_probability"]
         assert dict(scored.select("customer_unique_id", "churn_probability").collect()) == expected
         assert stored[-1].count() <= 40
+
+
+def test_trees_are_fitted_on_stored_rows(spark, monkeypatch):
+    plans, fit = [], churn.GBTClassifier.fit
+    monkeypatch.setattr(churn.GBTClassifier, "fit", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or fit(self, df))
+    churn.train_churn_model(_planted(spark, 400), settings=churn.BoostSettings(max_iter=1))
+    assert "ExistingRDD" in plans[0] and "Exchange" not in plans[0] and "InMemory" not in plans[0]
