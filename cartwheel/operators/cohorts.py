@@ -32,10 +32,9 @@ def cohort_retention(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     cells = periods.groupBy(*keys, "cohort_month", "period").agg(
         F.count(F.lit(1)).alias("customers")
     )
-    sizes = cells.where(F.col("period") == 0).select(
-        *keys, "cohort_month", F.col("customers").alias("cohort_size")
-    )
-    out = cells.join(sizes, [*keys, "cohort_month"]).withColumn(
+    # A cohort has one cell per month, and all its persons are active in period 0.
+    size = F.max(F.when(F.col("period") == 0, F.col("customers"))).over(Window.partitionBy(*keys, "cohort_month"))
+    out = cells.withColumn("cohort_size", size).where(F.col("cohort_size").isNotNull()).withColumn(
         "retention_rate",
         round_half_even(ratio("customers", "cohort_size") * F.lit(100.0), 1),
     )

@@ -18,12 +18,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _single_partition_inputs(plan: str) -> list[str]:
-    """Subtrees under each single-partition exchange, as indented text blocks."""
+def _exchange_inputs(plan: str, partitioning: str = "SinglePartition") -> list[str]:
+    """Subtrees under each exchange with this partitioning, as indented text blocks."""
     lines = plan.splitlines()
     blocks = []
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
+        if f"Exchange {partitioning}" in line:
             indent = len(line) - len(line.lstrip(" :+-"))
             block = []
             for nxt in lines[i + 1 :]:
@@ -56,7 +56,7 @@ def test_no_python_and_no_single_task_row_exchange(spark, name, job):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    for block in _single_partition_inputs(plan):
+    for block in _exchange_inputs(plan):
         # Whatever reaches one task must already be aggregated (months,
         # categories, histograms, per-partition counts) or be a top-k.
         assert "Aggregate" in block or "TakeOrdered" in block, block
@@ -69,6 +69,24 @@ def test_status_filter_and_columns_reach_the_scan(spark):
     assert "product_id" not in items_scan and "shipping_limit_date" not in items_scan
 
 
+def test_orders_meet_their_customers_before_they_get_wide(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(marts.fact_orders(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_customer = _exchange_inputs(plan, "hashpartitioning(customer_id")
+    assert len(by_customer) == 2
+    for block in by_customer:
+        assert "Aggregate" not in block and "Join" not in block, block
+
+
+def test_cohort_retention_reads_the_orders_once(spark):
+    plan = _plan(marts.cohort_retention(spark, data_dir("sf0.001")))
+    assert sum("FileScan" in line and "shop_orders.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_changepoint_is_the_only_python_step(spark):
     plan = _plan(forecasting.changepoint_forecast(spark, data_dir("sf0.001")))
     assert "FlatMapGroupsInPandas" in plan
